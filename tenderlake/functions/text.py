@@ -50,8 +50,8 @@ def transliteration() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     Characters of ``from_chars`` beyond the length of ``to_chars`` are deleted
     by ``translate``; these are the combining marks.
     """
-    one_to_one: dict[str, str] = {}
-    multi: dict[str, str] = dict(EXPANSIONS)
+    one_to_one: dict[str, str] = {ch: text for ch, text in EXPANSIONS.items() if len(text) == 1}
+    multi: dict[str, str] = {ch: text for ch, text in EXPANSIONS.items() if len(text) > 1}
     for lo, hi in _SPACE_RANGES:
         for cp in range(lo, hi):
             one_to_one[chr(cp)] = " "
@@ -73,11 +73,19 @@ def transliteration() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return src + marks, dst, tuple(sorted(multi.items()))
 
 
-def to_ascii(col: Column) -> Column:
-    """Transliterate to ASCII; characters with no ASCII form are dropped."""
+def to_ascii(col: Column, lowered: bool = False) -> Column:
+    """Transliterate to ASCII; characters with no ASCII form are dropped.
+
+    One ``translate`` handles every one-to-one mapping; only characters that
+    expand to several letters need a ``replace`` each.  With ``lowered`` the
+    input is known to be lower-case, so upper-case expansions are skipped,
+    which keeps the generated code small.
+    """
     src, dst, multi = transliteration()
     out = F.translate(col, src, dst)
     for ch, text in multi:
+        if lowered and ch != ch.lower():
+            continue
         out = F.replace(out, F.lit(ch), F.lit(text))
     return F.regexp_replace(out, "[^\\x00-\\x7F]", "")
 
@@ -94,7 +102,7 @@ def normalize_text(col: Column | str) -> Column:
     (the euro sign becomes ``EUR``).
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(collapse_spaces(to_ascii(F.lower(c))), F.lit(""))
+    return F.coalesce(collapse_spaces(to_ascii(F.lower(c), lowered=True)), F.lit(""))
 
 
 def fold_text(col: Column | str) -> Column:
