@@ -1,8 +1,9 @@
 """Date and timestamp parsing without time zones, as native column expressions.
 
 Export dates are wall-clock texts in a few known layouts.  Each layout is
-turned into an anchored regular expression; the captured fields are handed to
-``try_make_timestamp_ntz``, so impossible dates (31/02) give null and no
+turned into an anchored regular expression; the first layout whose expression
+matches the whole text is split on its separators and the fields are handed
+to ``try_make_timestamp_ntz``, so impossible dates (31/02) give null and no
 session time zone or daylight-saving rule can move a value.
 """
 
@@ -21,38 +22,50 @@ _FIELDS = {"yyyy": ("year", r"(\d{4})"), "MM": ("month", r"(\d{2})"), "dd": ("da
 _TOKEN = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 
-def format_regex(fmt: str) -> tuple[str, dict[str, int]]:
-    """Anchored regex for a layout such as ``dd/MM/yyyy HH:mm`` and the group of each field."""
-    parts, groups, pos = ["^"], {}, 0
+def format_regex(fmt: str) -> tuple[str, list[str]]:
+    """Anchored regex for a layout such as ``dd/MM/yyyy HH:mm`` and its fields in order."""
+    parts, fields, pos = ["^"], [], 0
     for m in _TOKEN.finditer(fmt):
         parts.append(re.escape(fmt[pos:m.start()]))
         name, rx = _FIELDS[m.group()]
-        groups[name] = len(groups) + 1
+        fields.append(name)
         parts.append(rx)
         pos = m.end()
     parts.append(re.escape(fmt[pos:]) + "$")
-    return "".join(parts), groups
+    return "".join(parts), fields
 
 
-def _parse_one(text: Column, fmt: str) -> Column:
-    rx, groups = format_regex(fmt)
+def _separators(fmt: str) -> str:
+    """Regex class of the literal characters separating a layout's fields."""
+    literal = set(_TOKEN.sub("", fmt))
+    return "[" + "".join(re.escape(c) for c in sorted(literal)) + "]"
 
-    def part(name: str, default: int = 0) -> Column:
-        if name not in groups:
-            return F.lit(default)
-        return F.regexp_extract(text, rx, groups[name]).cast("int")
+
+def _parse_one(text: Column, fmt: str) -> tuple[Column, Column]:
+    """(matches, timestamp) for one layout; the fields come from one ``split`` of the text."""
+    rx, fields = format_regex(fmt)
+    pieces = F.split(text, _separators(fmt))
+
+    def part(name: str) -> Column:
+        if name not in fields:
+            return F.lit(0)
+        return F.element_at(pieces, fields.index(name) + 1).cast("int")
 
     second = part("second")
     ts = F.try_make_timestamp_ntz(part("year"), part("month"), part("day"),
                                   part("hour"), part("minute"), second)
-    return F.when(text.rlike(rx) & (second < 60), ts)
+    return text.rlike(rx), F.when(second < 60, ts)
 
 
 def coerce_timestamp(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Parse trimmed date text with the first layout that matches it whole; else null."""
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c)
-    return F.coalesce(*[_parse_one(text, fmt) for fmt in formats]).cast("timestamp_ntz")
+    out = None
+    for fmt in formats:
+        matches, ts = _parse_one(text, fmt)
+        out = F.when(matches, ts) if out is None else out.when(matches, ts)
+    return out.cast("timestamp_ntz")
 
 
 def saved_day(col: Column | str) -> Column:
