@@ -176,3 +176,13 @@ def lost_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = stored.join(latest, "id")
     return (both.filter(~F.col("stored_close").eqNullSafe(F.col("latest_close")))
             .select("id", "stored_close", "latest_close", "latest_file"))
+
+
+def store_growth_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each ingest batch grew the store: records, new ids, ids stored before, null ids."""
+    return reports.store_growth_by_batch(_store(spark, tables_dir))
+
+
+def buyer_cluster_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenders and budgets per buyer alias cluster and currency."""
+    return clusters.buyer_cluster_spend(read_table(spark, tables_dir, LINES), _store(spark, tables_dir))

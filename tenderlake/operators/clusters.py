@@ -66,3 +66,24 @@ def organism_alias_clusters(lines: DataFrame) -> DataFrame:
     sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (clustered.join(sizes, "label")
             .select("organism_raw", F.col("label").alias("cluster"), F.col("size").cast("bigint").alias("size")))
+
+
+def buyer_cluster_spend(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Current tenders and budgets per buyer cluster and currency.
+
+    Stored buyer names are normalized forms, and every form is one node of
+    the alias graph, so a form maps to exactly one cluster; a stored form that
+    no export line spells keeps itself as its cluster.
+    """
+    from tenderlake.operators.store import current_tenders
+
+    forms, edges = alias_edges(lines)
+    nodes = forms.select(F.col("form").alias("node")).distinct()
+    labels = connected_components(nodes, edges).withColumnRenamed("node", "organism")
+    tenders = current_tenders(store, ["organism", "currency", "budget"])
+    keyed = (tenders.join(labels, "organism", "left")
+             .withColumn("cluster", F.coalesce("label", "organism")))
+    return keyed.groupBy("cluster", "currency").agg(
+        F.count_distinct("organism").alias("buyer_names"),
+        F.count(F.lit(1)).alias("tenders"),
+        F.sum(F.col("budget").cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_budget"))

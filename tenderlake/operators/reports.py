@@ -94,7 +94,7 @@ def tender_keyword_search(store: DataFrame, keywords: Sequence[str]) -> DataFram
     """Tenders whose name or product descriptions contain every keyword, ignoring case and accents.
 
     ``hits`` counts the product elements whose description alone contains all
-    keywords.  Matching runs as higher-order functions inside codegen.
+    keywords.  Matching runs as native higher-order functions, with no Python.
     """
     t = current_tenders(store, ["name", "products"])
     keys = [fold_text(F.lit(k)) for k in keywords]
@@ -145,3 +145,22 @@ def sample_tenders_for_audit(store: DataFrame, k: int = 5, seed: int = 17) -> Da
     w = Window.partitionBy("region").orderBy(draw, F.col("id"))
     return (t.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
             .select("id", "region", "organism", "budget", "link"))
+
+
+def store_growth_by_batch(store: DataFrame) -> DataFrame:
+    """Per ingest batch: records, null-id records, ids new to the store and ids stored before.
+
+    Works at (id, batch) grain first, so an id stored many times in one batch
+    is one row before the join that finds each id's first batch.
+    """
+    per_batch = store.groupBy("ingest_seq").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("id").isNull()).alias("null_ids"))
+    per_id = store.filter(F.col("id").isNotNull()).groupBy("id", "ingest_seq").agg(F.count(F.lit(1)).alias("n"))
+    first = per_id.groupBy("id").agg(F.min("ingest_seq").alias("first_seq"))
+    flagged = per_id.join(first, "id").groupBy("ingest_seq").agg(
+        F.count_if(F.col("ingest_seq") == F.col("first_seq")).alias("new_ids"),
+        F.count_if(F.col("ingest_seq") > F.col("first_seq")).alias("repeat_ids"))
+    return (per_batch.join(flagged, "ingest_seq", "left")
+            .select("ingest_seq", "records", "null_ids",
+                    F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"),
+                    F.coalesce("repeat_ids", F.lit(0)).cast("bigint").alias("repeat_ids")))

@@ -113,3 +113,16 @@ def test_alias_clusters_chain_through_ids(spark):
     north = ("muni norte", 4)
     assert got == {"Muni  Norte": north, "Municipalidad Norte": north, "MUNICIPALIDAD NORTE": north,
                    "Muni Sur": north, "Otro": ("otro", 2), "otro": ("otro", 2)}
+
+
+def test_cluster_spend_joins_store_forms_to_clusters(spark):
+    lines = spark.createDataFrame([("f", "Muni Norte", "1"), ("f", "Municipalidad Norte", "1"), ("f", "Otro", "2")],
+                                  "source_file string, organism string, id string")
+    from tenderlake.operators.clusters import buyer_cluster_spend
+    store = spark.createDataFrame(
+        [(1, 1, "a", "muni norte", "CLP", 10), (2, 1, "b", "municipalidad norte", "CLP", 5),
+         (3, 2, "b", "municipalidad norte", "CLP", 99), (4, 1, "c", "solo", None, 7)],
+        "record_id long, ingest_seq long, id string, organism string, currency string, budget long")
+    got = {(r["cluster"], r["currency"]): (r["buyer_names"], r["tenders"], int(r["total_budget"]))
+           for r in buyer_cluster_spend(lines, store).collect()}
+    assert got == {("muni norte", "CLP"): (2, 2, 15), ("solo", None): (1, 1, 7)}
