@@ -142,3 +142,12 @@ def test_backfill_keeps_first_export_per_id(spark, sf001):
     by_seq = {n: f for f, n in rank.items()}
     sample = out.orderBy("ingest_seq").limit(20).collect()
     assert sample and all(r["ingest_seq"] in by_seq for r in sample)
+
+
+def test_ingest_reports_its_counters(spark, sf001):
+    lines, budgets = read_table(spark, sf001, LINES), read_table(spark, sf001, BUDGETS)
+    store, state = tables(spark, sf001)
+    result = plan.ingest_runs(lines, budgets, store, state, day_runs(spark, sf001, "2026-03-24"), F.lit(at("2026-03-24")))
+    m = result.metrics
+    assert m["inserted"] == result.inserted == result.appended.count()
+    assert m["runs"] >= m["nonempty_runs"] == m["watermarks_advanced"] and m["product_rows"] >= m["inserted"]
