@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenderlake.config import CATEGORY_CODES
 from tenderlake.functions.ids import has_category_code
 from tenderlake.functions.text import normalize_text
+from tenderlake.session import shared_dir
 from tenderlake.sources.append_table import AppendTable
 from tenderlake.streaming.exports import LINE_SCHEMA, in_export_order, landed_files, run_until_drained
 
@@ -42,5 +43,6 @@ def alert_handler(alerts: AppendTable):
 def stream_new_tender_alerts(spark: SparkSession, landing: str, alerts: AppendTable, checkpoint: str,
                              files_per_batch: int = 64) -> DataFrame:
     """Drain the landed exports into the alert table and return the whole alert table."""
+    shared_dir(spark)
     run_until_drained(landed_files(spark, landing, LINE_SCHEMA, files_per_batch), alert_handler(alerts), checkpoint)
     return alerts.read(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.numbers import parse_budget
 from tenderlake.operators.lines import first_non_null
+from tenderlake.session import shared_dir
 from tenderlake.sources.append_table import AppendTable
 from tenderlake.streaming.exports import BUDGET_SCHEMA, in_export_order, landed_files, run_until_drained
 
@@ -35,5 +36,6 @@ def budget_handler(table: AppendTable):
 def stream_budget_feed(spark: SparkSession, landing: str, table: AppendTable, checkpoint: str,
                        files_per_batch: int = 64) -> DataFrame:
     """Drain the landed budget files into the first-budget table and return it."""
+    shared_dir(spark)
     run_until_drained(landed_files(spark, landing, BUDGET_SCHEMA, files_per_batch), budget_handler(table), checkpoint)
     return table.read(spark)
