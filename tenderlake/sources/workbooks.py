@@ -6,12 +6,15 @@ decoded on the executors with ``mapInArrow``: per archive, the first
 ``.xlsx`` member in archive order is opened, its first sheet is found through
 the workbook relationships and streamed with ``iterparse``.  Row 8 holds the
 headers in columns B..O; columns are bound by header name, data starts at
-row 9, and every cell is kept as text.  Parallelism is one task per group of
-archives; an archive is held whole in memory, as the file source does.
+row 9, and every cell is kept as text; numeric cells of the two date
+columns are date serials and become ``yyyy-MM-dd HH:mm:ss`` text.
+Parallelism is one task per group of archives; an archive is held whole in
+memory, as the file source does.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -74,6 +77,31 @@ def shared_strings(book: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(f"{_MAIN}si")]
 
 
+# Line fields whose numeric cells are spreadsheet date serials.
+DATE_FIELDS = ("publishDate", "closeDate")
+
+
+def serial_to_text(serial: str, date1904: bool) -> str | None:
+    """A spreadsheet date serial as ``yyyy-MM-dd HH:mm:ss`` text (day 0 is 1899-12-30, or 1904-01-01)."""
+    try:
+        days = float(serial)
+    except ValueError:
+        return serial
+    origin = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    try:
+        moment = origin + dt.timedelta(seconds=round(days * 86400))
+    except OverflowError:
+        return serial
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def uses_1904_dates(book: zipfile.ZipFile) -> bool:
+    """True when the workbook counts dates from 1904 (its ``date1904`` property)."""
+    wb = ET.fromstring(book.read("xl/workbook.xml"))
+    pr = wb.find(f"{_MAIN}workbookPr")
+    return pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
+
+
 def first_sheet_path(book: zipfile.ZipFile) -> str:
     """Archive path of the workbook's first sheet, through the workbook relationships."""
     wb = ET.fromstring(book.read("xl/workbook.xml"))
@@ -91,13 +119,13 @@ def first_sheet_path(book: zipfile.ZipFile) -> str:
     raise WorkbookError(f"relationship {rid} of the first sheet not found")
 
 
-def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield ``(row number, {column index: text})`` for every row of a sheet, streaming."""
+def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
+    """Yield ``(row number, {column index: (text, is_number)})`` for every row of a sheet, streaming."""
     with book.open(sheet) as fh:
         for _, elem in ET.iterparse(fh, events=("end",)):
             if elem.tag != f"{_MAIN}row":
                 continue
-            cells: dict[int, str] = {}
+            cells: dict[int, tuple[str, bool]] = {}
             row_no = int(elem.get("r")) if elem.get("r") else None
             for pos, c in enumerate(elem.iter(f"{_MAIN}c"), start=1):
                 ref = c.get("r")
@@ -106,6 +134,7 @@ def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator
                 if m and row_no is None:
                     row_no = int(m.group(2))
                 kind = c.get("t")
+                number = kind in (None, "n")
                 if kind == "inlineStr":
                     is_ = c.find(f"{_MAIN}is")
                     value = _text_of(is_) if is_ is not None else None
@@ -115,7 +144,7 @@ def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator
                     if kind == "s" and value is not None:
                         value = strings[int(value)]
                 if value is not None:
-                    cells[col] = value
+                    cells[col] = (value, number)
             elem.clear()
             if row_no is not None:
                 yield row_no, cells
@@ -128,6 +157,7 @@ def read_export(name: str, content: bytes, null_tokens: frozenset[str]) -> list[
         with zipfile.ZipFile(io.BytesIO(archive.read(member))) as book:
             strings = shared_strings(book)
             sheet = first_sheet_path(book)
+            date1904 = uses_1904_dates(book)
             lo, hi = column_index(SHEET_FIRST_COL), column_index(SHEET_LAST_COL)
             binding: dict[int, str] | None = None
             out: list[tuple] = []
@@ -135,7 +165,7 @@ def read_export(name: str, content: bytes, null_tokens: frozenset[str]) -> list[
                 if row_no < SHEET_HEADER_ROW:
                     continue
                 if row_no == SHEET_HEADER_ROW:
-                    binding = {col: SHEET_HEADERS[text.strip()] for col, text in cells.items()
+                    binding = {col: SHEET_HEADERS[text.strip()] for col, (text, _) in cells.items()
                                if lo <= col <= hi and text.strip() in SHEET_HEADERS}
                     missing = set(SHEET_HEADERS.values()) - set(binding.values())
                     if missing:
@@ -145,7 +175,9 @@ def read_export(name: str, content: bytes, null_tokens: frozenset[str]) -> list[
                     raise WorkbookError(f"archive {name}: no header row {SHEET_HEADER_ROW}")
                 values = {field: None for field in LINE_FIELDS}
                 for col, field in binding.items():
-                    text = cells.get(col)
+                    text, number = cells.get(col, (None, False))
+                    if text is not None and number and field in DATE_FIELDS:
+                        text = serial_to_text(text, date1904)
                     values[field] = None if text is None or text in null_tokens else text
                 if not cells:
                     continue

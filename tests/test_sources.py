@@ -73,7 +73,7 @@ def archive(path, members):
 def test_workbooks_bind_by_header_and_keep_text(spark):
     root = tempfile.mkdtemp(prefix="exports-", dir="/tmp")
     rows = [(1, {2: "Listado"}), header_row(),
-            (9, {2: "1-1-LE26", 5: "Compra", 10: "2026-03-01", 15: 12}),
+            (9, {2: "1-1-LE26", 5: "Compra", 10: "2026-03-01", 11: 46082.5, 15: 12}),
             (10, {2: "NA", 5: "N/A", 13: "x"}),
             (12, {2: "2-1-LP26", 12: "Papel"})]
     archive(f"{root}/feed=a/run_date=2026-03-02/e1.zip",
@@ -84,6 +84,7 @@ def test_workbooks_bind_by_header_and_keep_text(spark):
                            ("feed=a/run_date=2026-03-02/e1.zip", 12), ("feed=a/run_date=2026-03-03/e2.zip", 9)]
     first = got[("feed=a/run_date=2026-03-02/e1.zip", 9)]
     assert (first["id"], first["name"], first["publishDate"], first["qty"], first["desc"]) == ("1-1-LE26", "Compra", "2026-03-01", "12", None)
+    assert first["closeDate"] == "2026-03-01 12:00:00"
     assert got[("feed=a/run_date=2026-03-02/e1.zip", 10)]["id"] is None
     assert got[("feed=a/run_date=2026-03-02/e1.zip", 10)]["name"] is None
     assert got[("feed=a/run_date=2026-03-02/e1.zip", 12)]["unit"] is None
