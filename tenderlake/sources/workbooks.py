@@ -154,37 +154,42 @@ def read_export(name: str, content: bytes, null_tokens: frozenset[str]) -> list[
     """Line rows of one export archive: ``(source_file, row_ord, *LINE_FIELDS)``."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         member = first_workbook(archive, name)
-        with zipfile.ZipFile(io.BytesIO(archive.read(member))) as book:
-            strings = shared_strings(book)
-            sheet = first_sheet_path(book)
-            date1904 = uses_1904_dates(book)
-            lo, hi = column_index(SHEET_FIRST_COL), column_index(SHEET_LAST_COL)
-            binding: dict[int, str] | None = None
-            out: list[tuple] = []
-            for row_no, cells in iter_rows(book, sheet, strings):
-                if row_no < SHEET_HEADER_ROW:
-                    continue
-                if row_no == SHEET_HEADER_ROW:
-                    binding = {col: SHEET_HEADERS[text.strip()] for col, (text, _) in cells.items()
-                               if lo <= col <= hi and text.strip() in SHEET_HEADERS}
-                    missing = set(SHEET_HEADERS.values()) - set(binding.values())
-                    if missing:
-                        raise WorkbookError(f"archive {name}: headers missing for {sorted(missing)}")
-                    continue
-                if binding is None:
-                    raise WorkbookError(f"archive {name}: no header row {SHEET_HEADER_ROW}")
-                values = {field: None for field in LINE_FIELDS}
-                for col, field in binding.items():
-                    text, number = cells.get(col, (None, False))
-                    if text is not None and number and field in DATE_FIELDS:
-                        text = serial_to_text(text, date1904)
-                    values[field] = None if text is None or text in null_tokens else text
-                if not cells:
-                    continue
-                out.append((name, row_no, *[values[f] for f in LINE_FIELDS]))
+        return read_workbook(name, archive.read(member), null_tokens)
+
+
+def read_workbook(name: str, workbook: bytes, null_tokens: frozenset[str]) -> list[tuple]:
+    """Line rows of one workbook's first sheet, reported under the export ``name``."""
+    with zipfile.ZipFile(io.BytesIO(workbook)) as book:
+        strings = shared_strings(book)
+        sheet = first_sheet_path(book)
+        date1904 = uses_1904_dates(book)
+        lo, hi = column_index(SHEET_FIRST_COL), column_index(SHEET_LAST_COL)
+        binding: dict[int, str] | None = None
+        out: list[tuple] = []
+        for row_no, cells in iter_rows(book, sheet, strings):
+            if row_no < SHEET_HEADER_ROW:
+                continue
+            if row_no == SHEET_HEADER_ROW:
+                binding = {col: SHEET_HEADERS[text.strip()] for col, (text, _) in cells.items()
+                           if lo <= col <= hi and text.strip() in SHEET_HEADERS}
+                missing = set(SHEET_HEADERS.values()) - set(binding.values())
+                if missing:
+                    raise WorkbookError(f"archive {name}: headers missing for {sorted(missing)}")
+                continue
             if binding is None:
                 raise WorkbookError(f"archive {name}: no header row {SHEET_HEADER_ROW}")
-            return out
+            values = {field: None for field in LINE_FIELDS}
+            for col, field in binding.items():
+                text, number = cells.get(col, (None, False))
+                if text is not None and number and field in DATE_FIELDS:
+                    text = serial_to_text(text, date1904)
+                values[field] = None if text is None or text in null_tokens else text
+            if not cells:
+                continue
+            out.append((name, row_no, *[values[f] for f in LINE_FIELDS]))
+        if binding is None:
+            raise WorkbookError(f"archive {name}: no header row {SHEET_HEADER_ROW}")
+        return out
 
 
 def _decode_batches(root: str, null_tokens: tuple[str, ...]):
@@ -212,13 +217,65 @@ def relative_name(path: str, root: str) -> str:
     return path[pos + len(marker):] if pos >= 0 else path
 
 
+WORKBOOK_SCHEMA = "path string, member string, content binary"
+
+
+def _extract_batches(root: str, suffix: str):
+    names = ["path", "member", "content"]
+    types = [pa.string(), pa.string(), pa.binary()]
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                name = relative_name(path, root)
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    member = first_workbook(archive, name, suffix)
+                    rows.append((name, member, archive.read(member)))
+            cols = list(zip(*rows)) if rows else [[] for _ in names]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(cols, types)], names=names)
+
+    return extract
+
+
+def extract_workbooks(archives: DataFrame, root: str = "", suffix: str = ".xlsx") -> DataFrame:
+    """Per archive (rows of the ``binaryFile`` source): its first member ending in ``suffix``.
+
+    Output ``(path, member, content)`` with ``path`` relative to ``root``.  An
+    archive without such a member fails the job with its name.
+    """
+    return archives.select("path", "content").mapInArrow(_extract_batches(root, suffix), WORKBOOK_SCHEMA)
+
+
+def _scan_batches(null_tokens: tuple[str, ...]):
+    tokens = frozenset(null_tokens)
+    names = ["source_file", "row_ord", *LINE_FIELDS]
+    types = [pa.string(), pa.int64(), *[pa.string()] * len(LINE_FIELDS)]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                rows = read_workbook(path, content, tokens)
+                cols = list(zip(*rows)) if rows else [[] for _ in names]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(cols, types)], names=names)
+
+    return scan
+
+
+def scan_xlsx_lines(workbooks: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Line rows of workbooks ``(path, content)``: header row 8, columns B..O bound by name."""
+    return workbooks.select("path", "content").mapInArrow(_scan_batches(null_tokens), LINE_SCHEMA)
+
+
 def scan_export_workbooks(spark: SparkSession, root: str, pattern: str = "*.zip",
                           null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Line rows of every export archive under ``root`` (searched recursively).
 
     ``source_file`` is the archive path relative to ``root``; ``row_ord`` is
     the sheet row number.  The schema is declared, never inferred.  An
-    archive without a workbook fails the job with its name.
+    archive without a workbook fails the job with its name.  This is
+    ``extract_workbooks`` followed by ``scan_xlsx_lines`` in one Python pass,
+    so workbook bytes cross into Python once.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(root).select("path", "content"))

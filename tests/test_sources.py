@@ -121,3 +121,18 @@ def test_budget_file_missing_header_fails(spark):
     write(f"{root}/r1/b.csv", "IDLicitacion;Moneda\n1;CLP\n")
     with pytest.raises(Exception, match="MontoLicitacion"):
         scan_budget_csv(spark, root).collect()
+
+
+def test_two_step_scan_equals_fused_scan(spark):
+    from tenderlake.sources.workbooks import extract_workbooks, scan_xlsx_lines
+    root = tempfile.mkdtemp(prefix="exports-", dir="/tmp")
+    rows = [header_row(), (9, {2: "1-1-LE26", 5: "Compra", 10: "2026-03-01"}), (10, {2: "2-1-LP26", 12: "Papel"})]
+    archive(f"{root}/r1/e1.zip", [("a.txt", b"x"), ("one.xlsx", workbook(rows)), ("two.xlsx", workbook(rows[:1]))])
+    archive(f"{root}/r2/e2.zip", [("only.xlsx", workbook(rows, shared=True))])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    members = extract_workbooks(files, root)
+    assert sorted((r["path"], r["member"]) for r in members.select("path", "member").collect()) == [
+        ("r1/e1.zip", "one.xlsx"), ("r2/e2.zip", "only.xlsx")]
+    two_step = scan_xlsx_lines(members)
+    fused = scan_export_workbooks(spark, root)
+    assert sorted(map(tuple, two_step.collect())) == sorted(map(tuple, fused.collect()))
