@@ -151,3 +151,15 @@ def test_ingest_reports_its_counters(spark, sf001):
     m = result.metrics
     assert m["inserted"] == result.inserted == result.appended.count()
     assert m["runs"] >= m["nonempty_runs"] == m["watermarks_advanced"] and m["product_rows"] >= m["inserted"]
+
+
+def test_daily_run_report_has_one_row_per_fetch_run(spark, sf001):
+    report = jobs.daily_run_entry(spark, sf001)
+    rows = report.collect()
+    assert len(rows) == read_table(spark, sf001, FETCH_RUNS).count()
+    located = {r["run_id"] for r in latest_complete_file(read_table(spark, sf001, "export_files"),
+                                                         read_table(spark, sf001, FETCH_RUNS), ".zip").collect()}
+    for r in rows:
+        assert r["status"] in ("ingested", "download pending", "no finished export")
+        assert (r["status"] == "ingested") == (r["run_id"] in located)
+        assert r["appended"] >= 0 and (r["appended"] == 0 or r["nonempty"])
