@@ -17,7 +17,7 @@ from tenderlake.functions import numbers, text
 from tenderlake.operators import lines as ops
 from tenderlake.operators import profiles
 from tenderlake.plans.build import build_tenders as build_plan
-from tenderlake.session import new_work_dir
+from tenderlake.session import new_work_dir, shared_dir
 from tenderlake.sources.tables import BUDGETS, LINES, read_table
 
 WINDOW_START = "2026-03-01 00:00"
@@ -39,8 +39,14 @@ def build_tenders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The March 2026 tender records sorted by id, then export."""
-    return ops.order_by_id(build_tenders(spark, tables_dir), "export")
+    """The March 2026 tender records sorted by id, then export.
+
+    The records are checkpointed first: a global sort samples its input to
+    choose range boundaries, and the sample then reads the materialized
+    tenders instead of running the build a second time.
+    """
+    shared_dir(spark)
+    return ops.order_by_id(build_tenders(spark, tables_dir).checkpoint(), "export")
 
 
 def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
