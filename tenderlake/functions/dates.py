@@ -95,19 +95,24 @@ def midnight(day: Column) -> Column:
 
 
 def ts_literal(value: str | datetime | date) -> Column:
-    """A zone-less timestamp literal from ``yyyy-MM-dd[ HH:mm[:ss]]`` text or a datetime."""
+    """A zone-less timestamp literal from ``yyyy-MM-dd[ HH:mm[:ss]]`` text, a datetime or a date.
+
+    The value is validated in Python and cast from ISO text, which involves
+    no time zone.
+    """
     if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, date):
-        return F.lit(value).cast("timestamp_ntz")
-    text = value.strip()
-    if len(text) == 16:
-        text += ":00"
-    return coerce_timestamp(F.lit(text), ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"))
+        moment = value.replace(tzinfo=None)
+    elif isinstance(value, date):
+        moment = datetime(value.year, value.month, value.day)
+    else:
+        moment = datetime.fromisoformat(value.strip())
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def day_literal(value: str | date) -> Column:
     """A date literal from ``yyyy-MM-dd`` text or a date."""
-    if isinstance(value, date):
-        return F.lit(value)
-    return F.to_date(coerce_timestamp(F.lit(value.strip()), ("yyyy-MM-dd",)))
+    if isinstance(value, datetime):
+        value = value.date()
+    if not isinstance(value, date):
+        value = date.fromisoformat(value.strip())
+    return F.lit(value.isoformat()).cast("date")
