@@ -42,10 +42,17 @@ def category_code_raw(col: Column | str) -> Column:
 
 
 def category_code(col: Column | str) -> Column:
-    """Upper-cased category code of an id, as used by the reports."""
+    """Upper-cased code part of a well-formed id (see ``category_code_raw``); null when malformed."""
     return F.upper(category_code_raw(col))
 
 
+def report_code(col: Column | str) -> Column:
+    """Category code as the reports group by it: the id's last '-'-part without its final
+    two characters, upper-cased (no check that those are digits)."""
+    last = _last_part(_col(col))
+    return F.upper(last.substr(F.lit(1), F.greatest(F.length(last) - 2, F.lit(0))))
+
+
 def id_year(col: Column | str) -> Column:
     """2000 plus the two trailing digits of the id's last part; null when malformed."""
     c = _col(col)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.config import DATE_FORMATS
 from tenderlake.functions.dates import coerce_timestamp
-from tenderlake.functions.ids import category_code
+from tenderlake.functions.ids import report_code
 from tenderlake.functions.text import normalize_text
 from tenderlake.operators.reports import tender_products
 from tenderlake.operators.store import current_tenders
@@ -50,7 +50,7 @@ def approx_budget_quantiles(store: DataFrame, currency: str = "CLP",
     t = (current_tenders(store, ["currency", "budget"])
          .filter((F.col("currency") == currency) & (F.col("budget") > 0)))
     q = F.percentile_approx("budget", list(quantiles), QUANTILE_ACCURACY)
-    agg = t.groupBy(category_code("id").alias("code")).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    agg = t.groupBy(report_code("id").alias("code")).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     names = [f"p{round(x * 100)}" for x in quantiles]
     return agg.select("code", "n", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 

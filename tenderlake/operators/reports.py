@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import day_literal
-from tenderlake.functions.ids import category_code
+from tenderlake.functions.ids import report_code
 from tenderlake.functions.text import fold_text
 from tenderlake.operators.store import current_tenders
 
@@ -40,14 +40,14 @@ def buyer_spend_summary(store: DataFrame) -> DataFrame:
 def daily_tender_counts(store: DataFrame) -> DataFrame:
     """Per publish day and category code: tenders and tenders with a positive budget."""
     t = current_tenders(store, ["publishDate", "budget"])
-    return (t.groupBy(F.to_date("publishDate").alias("day"), category_code("id").alias("code"))
+    return (t.groupBy(F.to_date("publishDate").alias("day"), report_code("id").alias("code"))
             .agg(F.count(F.lit(1)).alias("tenders"), F.count_if(F.col("budget") > 0).alias("with_budget")))
 
 
 def region_category_matrix(store: DataFrame) -> DataFrame:
     """Per (region, code): tenders and total product elements."""
     t = current_tenders(store, ["region", "products"])
-    return (t.groupBy("region", category_code("id").alias("code"))
+    return (t.groupBy("region", report_code("id").alias("code"))
             .agg(F.count(F.lit(1)).alias("tenders"),
                  F.sum(F.size("products")).cast("bigint").alias("products")))
 

@@ -7,7 +7,7 @@ import collections
 from pyspark.sql import functions as F
 
 from tenderlake.functions.dates import coerce_timestamp
-from tenderlake.functions.ids import category_code
+from tenderlake.functions.ids import report_code
 from tenderlake.functions.text import normalize_text
 from tenderlake.jobs import store as jobs
 from tenderlake.operators.store import current_tenders
@@ -38,7 +38,7 @@ def test_budget_quantiles_have_small_rank_error(spark, sf001):
     t = (current_tenders(read_table(spark, sf001, STORE), ["currency", "budget"])
          .filter((F.col("currency") == "CLP") & (F.col("budget") > 0)))
     groups = collections.defaultdict(list)
-    for r in t.select(category_code("id").alias("code"), "budget").collect():
+    for r in t.select(report_code("id").alias("code"), "budget").collect():
         groups[r["code"]].append(r["budget"])
     got = {r["code"]: r for r in jobs.approx_budget_quantiles(spark, sf001).collect()}
     assert set(got) == set(groups)

@@ -98,3 +98,8 @@ def test_links_and_pairing(spark):
     assert [r[0] for r in df.select(ids.link_matches_id("link", "id")).collect()] == [True, False]
     assert one_column(spark, ["d/f.zip"], ids.budget_file_of) == ["d/f.csv"]
     assert one_column(spark, ["d/f.csv", "d/f.txt"], ids.export_of_budget_file) == ["d/f.zip", None]
+
+
+def test_report_code_strips_two_final_characters(spark):
+    got = one_column(spark, ["1234-15-L126", "CO77-6-LS26", "x-le26", "abc", "a-b", "a-"], ids.report_code)
+    assert got == ["L1", "LS", "LE", "A", "", ""]
