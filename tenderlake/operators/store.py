@@ -53,6 +53,16 @@ def duplicate_groups(store: DataFrame) -> DataFrame:
             .select("id", F.transform("ages", lambda a: a["record_id"]).alias("record_ids"), "n"))
 
 
+def remove_duplicates(store: DataFrame, groups: DataFrame) -> DataFrame:
+    """The store without the records that ``duplicate_groups`` lists after each group's first.
+
+    The removable record ids are exploded from the groups and anti-joined by
+    ``record_id``; every kept record is unchanged.  Equals ``oldest_per_id``.
+    """
+    extra = groups.select(F.explode(F.slice("record_ids", 2, F.col("n") - 1)).alias("record_id"))
+    return store.join(extra, "record_id", "left_anti")
+
+
 def removed_per_id(store: DataFrame) -> DataFrame:
     """Per id group, how many records are not its oldest (groups with at least one)."""
     return (store.groupBy("id").agg((F.count(F.lit(1)) - 1).alias("removed"))

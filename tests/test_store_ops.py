@@ -53,3 +53,12 @@ def test_integrity_rules(spark):
     got = {(r["record_id"], r["rule"]) for r in ops.store_integrity_check(store).collect()}
     assert {(2, "negative_budget"), (3, "bad_link"), (3, "duplicate_id"), (4, "duplicate_id"),
             (5, "null_id"), (5, "bad_link"), (6, "null_id"), (6, "bad_link"), (6, "duplicate_id")} == got
+
+
+def test_groups_then_removal_equals_oldest_per_id(spark, sf001):
+    from tenderlake.sources.tables import STORE, read_table
+    for store in (small_store(spark), read_table(spark, sf001, STORE)):
+        via_groups = ops.remove_duplicates(store, ops.duplicate_groups(store))
+        direct = ops.oldest_per_id(store)
+        assert via_groups.exceptAll(direct.select(*via_groups.columns)).count() == 0
+        assert direct.count() == via_groups.count()
