@@ -90,7 +90,7 @@ def store_integrity_check(store: DataFrame, threshold: int = OVERSIZE_THRESHOLD)
     """One row per (record, violated rule) of the stored record rules.
 
     Row-level rules are one projection; ``duplicate_id`` needs the oldest
-    record per id, found by aggregation and joined back by ``record_id``.
+    record per id, found by aggregation and joined back by id (null-safe).
     """
     oldest = (store.groupBy("id").agg(F.min_by("record_id", age_key()).alias("keep_id")))
     flagged = store.join(oldest, store["id"].eqNullSafe(oldest["id"]), "left").drop(oldest["id"])
