@@ -51,10 +51,9 @@ def _parse_one(text: Column, fmt: str) -> tuple[Column, Column]:
             return F.lit(0)
         return F.element_at(pieces, fields.index(name) + 1).cast("int")
 
-    second = part("second")
-    ts = F.try_make_timestamp_ntz(part("year"), part("month"), part("day"),
-                                  part("hour"), part("minute"), second)
-    return text.rlike(rx), F.when(second < 60, ts)
+    second, year = part("second"), part("year")
+    ts = F.try_make_timestamp_ntz(year, part("month"), part("day"), part("hour"), part("minute"), second)
+    return text.rlike(rx), F.when((second < 60) & (year >= 1), ts)
 
 
 def coerce_timestamp(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:

@@ -103,3 +103,7 @@ def test_links_and_pairing(spark):
 def test_report_code_strips_two_final_characters(spark):
     got = one_column(spark, ["1234-15-L126", "CO77-6-LS26", "x-le26", "abc", "a-b", "a-"], ids.report_code)
     assert got == ["L1", "LS", "LE", "A", "", ""]
+
+
+def test_year_zero_is_not_a_date(spark):
+    assert one_column(spark, ["0000-01-01", "0001-01-01"], dates.coerce_timestamp) == [None, dt.datetime(1, 1, 1)]
