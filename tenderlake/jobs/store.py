@@ -164,7 +164,8 @@ def organism_alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tenders whose closing date in the latest export differs from the stored one."""
-    stored = ops.current_tenders(_store(spark, tables_dir), ["closeDate"]).withColumnRenamed("closeDate", "stored_close")
+    stored = (ops.current_tenders(_store(spark, tables_dir), ["closeDate"])
+              .withColumnRenamed("closeDate", "stored_close"))
     lines = read_table(spark, tables_dir, LINES).filter(F.col("id").isNotNull())
     per_file = (lines.groupBy("id", "source_file")
                 .agg(first_non_null("closeDate").alias("close_text"))

@@ -51,7 +51,8 @@ def near_duplicate_tenders(store: DataFrame, threshold: float = 0.8, min_size: i
     b = prefixes.alias("b")
     candidates = (a.join(b, (F.col("a.organism") == F.col("b.organism")) & (F.col("a.item") == F.col("b.item"))
                          & (F.col("a.id") < F.col("b.id")))
-                  .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.col("a.organism").alias("organism"))
+                  .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
+                          F.col("a.organism").alias("organism"))
                   .distinct())
     sa = sets.select(F.col("id").alias("id_a"), F.col("items").alias("items_a"))
     sb = sets.select(F.col("id").alias("id_b"), F.col("items").alias("items_b"))

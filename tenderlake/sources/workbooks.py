@@ -119,13 +119,16 @@ def first_sheet_path(book: zipfile.ZipFile) -> str:
     raise WorkbookError(f"relationship {rid} of the first sheet not found")
 
 
-def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
+Cells = dict[int, tuple[str, bool]]
+
+
+def iter_rows(book: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tuple[int, Cells]]:
     """Yield ``(row number, {column index: (text, is_number)})`` for every row of a sheet, streaming."""
     with book.open(sheet) as fh:
         for _, elem in ET.iterparse(fh, events=("end",)):
             if elem.tag != f"{_MAIN}row":
                 continue
-            cells: dict[int, tuple[str, bool]] = {}
+            cells: Cells = {}
             row_no = int(elem.get("r")) if elem.get("r") else None
             for pos, c in enumerate(elem.iter(f"{_MAIN}c"), start=1):
                 ref = c.get("r")
