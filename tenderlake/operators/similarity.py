@@ -5,8 +5,9 @@ rare it is within the buyer, and index each set only by its first
 ``|A| - ceil(t * |A|) + 1`` products.  Two sets with Jaccard >= t always share
 one of those prefix products, so the candidates are exact for the threshold,
 while the most common products (which would pair everything with everything)
-sit at the end of the order and are never indexed.  Candidates are then
-verified with the exact Jaccard value.
+sit at the end of the order and are never indexed.  A length filter drops
+pairs whose sizes differ too much to reach the threshold.  Candidates are
+then verified with the exact Jaccard value.
 """
 
 from __future__ import annotations
@@ -44,13 +45,16 @@ def near_duplicate_tenders(store: DataFrame, threshold: float = 0.8, min_size: i
               .agg(F.array_sort(F.collect_list(F.struct("freq", "item"))).alias("order")))
     size = F.size("order")
     prefixes = ranked.select(
-        "id", "organism",
+        "id", "organism", size.alias("size"),
         F.explode(F.slice("order", 1, prefix_length(size, threshold))).alias("p")
-    ).select("id", "organism", F.col("p.item").alias("item"))
+    ).select("id", "organism", "size", F.col("p.item").alias("item"))
     a = prefixes.alias("a")
     b = prefixes.alias("b")
+    # Length filter: Jaccard is at most min(|A|, |B|) / max(|A|, |B|), so the sizes must be within t.
+    sizes_close = ((F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
+                   & (F.col("b.size") >= F.lit(threshold) * F.col("a.size")))
     candidates = (a.join(b, (F.col("a.organism") == F.col("b.organism")) & (F.col("a.item") == F.col("b.item"))
-                         & (F.col("a.id") < F.col("b.id")))
+                         & (F.col("a.id") < F.col("b.id")) & sizes_close)
                   .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
                           F.col("a.organism").alias("organism"))
                   .distinct())
