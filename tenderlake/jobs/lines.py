@@ -32,13 +32,15 @@ def _budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BUDGETS)
 
 
-def build_tenders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested tender records per export and id for the March 2026 window."""
+def build_tenders(spark: SparkSession, tables_dir: str, start: str = WINDOW_START, end: str = WINDOW_END,
+                  config: TenderConfig = TenderConfig()) -> DataFrame:
+    """Nested tender records per export and id for a publication window (default March 2026)."""
     return build_plan(_lines(spark, tables_dir), _budgets(spark, tables_dir),
-                      ts_literal(WINDOW_START), ts_literal(WINDOW_END), TenderConfig())
+                      ts_literal(start), ts_literal(end), config)
 
 
-def order_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_by_id(spark: SparkSession, tables_dir: str, start: str = WINDOW_START,
+                end: str = WINDOW_END) -> DataFrame:
     """The March 2026 tender records sorted by id, then export.
 
     The records are checkpointed first: a global sort samples its input to
@@ -46,7 +48,7 @@ def order_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     tenders instead of running the build a second time.
     """
     shared_dir(spark)
-    return ops.order_by_id(build_tenders(spark, tables_dir).checkpoint(), "export")
+    return ops.order_by_id(build_tenders(spark, tables_dir, start, end).checkpoint(), "export")
 
 
 def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +56,12 @@ def drop_unused_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.drop_unused_columns(_lines(spark, tables_dir))
 
 
-def filter_publish_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines published inside the March 2026 window, with their parsed publication time."""
+def filter_publish_window(spark: SparkSession, tables_dir: str, start: str = WINDOW_START,
+                          end: str = WINDOW_END) -> DataFrame:
+    """Lines published inside a window (default March 2026), with their parsed publication time."""
     lines = _lines(spark, tables_dir).select(
         "source_file", "row_ord", "id", coerce_timestamp("publishDate").alias("pub_ts"))
-    return ops.filter_publish_window(lines, ts_literal(WINDOW_START), ts_literal(WINDOW_END))
+    return ops.filter_publish_window(lines, ts_literal(start), ts_literal(end))
 
 
 def filter_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +132,12 @@ def parse_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _budgets(spark, tables_dir).select("source_file", "row_ord", numbers.parse_budget("budget").alias("amount"))
 
 
-def empty_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per export: whether any line survives the category and March 2026 window filters."""
+def empty_batch_guard(spark: SparkSession, tables_dir: str, start: str = WINDOW_START,
+                      end: str = WINDOW_END) -> DataFrame:
+    """Per export: whether any line survives the category and window filters (default March 2026)."""
     cfg = TenderConfig()
     pub = coerce_timestamp("publishDate", cfg.date_formats)
-    inside = pub.between(ts_literal(WINDOW_START), ts_literal(WINDOW_END))
+    inside = pub.between(ts_literal(start), ts_literal(end))
     passes = F.coalesce(has_category_code("id", cfg.codes) & inside, F.lit(False))
     return _lines(spark, tables_dir).groupBy("source_file").agg(F.bool_or(passes).alias("nonempty"))
 
@@ -158,9 +162,9 @@ def category_code_of_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.category_code_of_id(_lines(spark, tables_dir))
 
 
-def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tenders first exported more than a day after their publication day."""
-    return profiles.late_lines(_lines(spark, tables_dir), lag_days=1)
+def late_lines(spark: SparkSession, tables_dir: str, lag_days: int = 1) -> DataFrame:
+    """Tenders first exported more than ``lag_days`` (default one day) after their publication day."""
+    return profiles.late_lines(_lines(spark, tables_dir), lag_days=lag_days)
 
 
 def tender_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

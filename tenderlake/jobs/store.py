@@ -97,14 +97,14 @@ def region_category_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.region_category_matrix(_store(spark, tables_dir))
 
 
-def top_buyers_by_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 buyers with the largest total peso budget."""
-    return reports.top_buyers_by_budget(_store(spark, tables_dir), k=20)
+def top_buyers_by_budget(spark: SparkSession, tables_dir: str, k: int = 20, currency: str = "CLP") -> DataFrame:
+    """The ``k`` (default 20) buyers with the largest total budget in a currency (default pesos)."""
+    return reports.top_buyers_by_budget(_store(spark, tables_dir), k=k, currency=currency)
 
 
-def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 50 product descriptions listed by most tenders."""
-    return reports.top_products(_store(spark, tables_dir), k=50)
+def top_products(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` (default 50) product descriptions listed by most tenders."""
+    return reports.top_products(_store(spark, tables_dir), k=k)
 
 
 def product_unit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,24 +112,25 @@ def product_unit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_unit_catalog(_store(spark, tables_dir))
 
 
-def tender_keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tenders mentioning both 'servicio' and 'aseo', ignoring case and accents."""
-    return reports.tender_keyword_search(_store(spark, tables_dir), ["servicio", "aseo"])
+def tender_keyword_search(spark: SparkSession, tables_dir: str,
+                          keywords: tuple[str, ...] = ("servicio", "aseo")) -> DataFrame:
+    """Tenders mentioning every keyword (default 'servicio' and 'aseo'), ignoring case and accents."""
+    return reports.tender_keyword_search(_store(spark, tables_dir), list(keywords))
 
 
-def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tenders awaiting review that close in the week from 2026-03-01."""
-    return reports.review_queue(_store(spark, tables_dir), "2026-03-01", 7)
+def review_queue(spark: SparkSession, tables_dir: str, day: str = "2026-03-01", horizon_days: int = 7) -> DataFrame:
+    """Tenders awaiting review that close within ``horizon_days`` of ``day`` (default the week from 2026-03-01)."""
+    return reports.review_queue(_store(spark, tables_dir), day, horizon_days)
 
 
-def repeat_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Buyers requesting the same product in three or more tenders."""
-    return reports.repeat_purchases(_store(spark, tables_dir), 3)
+def repeat_purchases(spark: SparkSession, tables_dir: str, min_tenders: int = 3) -> DataFrame:
+    """Buyers requesting the same product in ``min_tenders`` (default three) or more tenders."""
+    return reports.repeat_purchases(_store(spark, tables_dir), min_tenders)
 
 
-def sample_tenders_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five random tenders per region for audit."""
-    return reports.sample_tenders_for_audit(_store(spark, tables_dir), k=5)
+def sample_tenders_for_audit(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
+    """``k`` (default five) random tenders per region for audit, drawn with ``seed``."""
+    return reports.sample_tenders_for_audit(_store(spark, tables_dir), k=k, seed=seed)
 
 
 def approx_budget_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,9 +153,9 @@ def approx_distinct_products_per_buyer(spark: SparkSession, tables_dir: str) ->
     return approx.approx_distinct_products_per_buyer(read_table(spark, tables_dir, LINES))
 
 
-def near_duplicate_tenders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Same-buyer tender pairs whose product sets have Jaccard similarity of 0.8 or more."""
-    return similarity.near_duplicate_tenders(_store(spark, tables_dir), threshold=0.8)
+def near_duplicate_tenders(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Same-buyer tender pairs whose product sets have Jaccard similarity of ``threshold`` (default 0.8) or more."""
+    return similarity.near_duplicate_tenders(_store(spark, tables_dir), threshold=threshold)
 
 
 def organism_alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
