@@ -107,3 +107,13 @@ def test_report_code_strips_two_final_characters(spark):
 
 def test_year_zero_is_not_a_date(spark):
     assert one_column(spark, ["0000-01-01", "0001-01-01"], dates.coerce_timestamp) == [None, dt.datetime(1, 1, 1)]
+
+
+def test_transliteration_table_maps_into_ascii(spark):
+    src, dst, multi = text.transliteration()
+    assert dst.isascii() and all(t.isascii() for _, t in multi)
+    assert len(src) >= len(dst) and len(set(src)) == len(src)
+    chars = "".join(chr(cp) for cp in range(0x00A0, 0x0180))
+    got = one_column(spark, [chars, chars.upper()], text.normalize_text)
+    assert all(g.isascii() for g in got)
+    assert one_column(spark, ["Ñandú ÇÃO ø ł İ"], text.normalize_text) == ["nandu cao o l i"]
