@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake import schemas
 from tenderlake.config import BUDGET_HEADERS, NULL_TOKENS
 from tenderlake.sources.workbooks import relative_name
 
 # Parsing runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUDGET_SCHEMA = "source_file string, row_ord bigint, id string, currency string, budget string"
+BUDGET_SCHEMA = schemas.BUDGET_FILE_ROWS
 
 
 class BudgetFileError(ValueError):

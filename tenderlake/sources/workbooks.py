@@ -27,14 +27,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlake import schemas
 from tenderlake.config import NULL_TOKENS, SHEET_FIRST_COL, SHEET_HEADER_ROW, SHEET_HEADERS, SHEET_LAST_COL
 
 # Decoding runs in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINE_FIELDS = ("id", "acq_type", "name", "description", "organism", "region", "publishDate", "closeDate",
-               "desc", "onu_code", "unit", "qty")
-LINE_SCHEMA = "source_file string, row_ord bigint, " + ", ".join(f"`{f}` string" for f in LINE_FIELDS)
+LINE_FIELDS = schemas.LINE_FIELDS
+LINE_SCHEMA = schemas.LINES
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"

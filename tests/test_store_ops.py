@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tenderlake import schemas
 from tenderlake.operators import store as ops
 
-SCHEMA = ("record_id long, ingest_seq long, id string, name string, organism string, region string, "
-          "publishDate timestamp_ntz, closeDate timestamp_ntz, prod_count long, filtered_out boolean, "
-          "budget long, currency string, products array<struct<desc:string,qty:double,unit:string>>, "
-          "control_lic_obs string, selected boolean, link string")
+SCHEMA = schemas.STORE
 
 
 def small_store(spark):
