@@ -163,3 +163,19 @@ def test_daily_run_report_has_one_row_per_fetch_run(spark, sf001):
         assert r["status"] in ("ingested", "download pending", "no finished export")
         assert (r["status"] == "ingested") == (r["run_id"] in located)
         assert r["appended"] >= 0 and (r["appended"] == 0 or r["nonempty"])
+
+
+def test_long_lived_store_from_empty_tables(spark, sf001, tmp_path):
+    from tenderlake import schemas
+    lines, budgets = read_table(spark, sf001, LINES), read_table(spark, sf001, BUDGETS)
+    store = AppendTable((), str(tmp_path / "tender_store"), schemas.STORE)
+    state = AppendTable((), str(tmp_path / "run_state"), schemas.STATE)
+    days = ["2026-03-03", "2026-03-04", "2026-03-05"]
+    inserted = [plan.ingest_runs(lines, budgets, store, state, day_runs(spark, sf001, d), F.lit(at(d))).inserted
+                for d in days]
+    stored = store.read(spark)
+    assert stored.count() == sum(inserted) > 0
+    assert stored.select("id").distinct().count() == stored.count()
+    seqs = sorted(r[0] for r in stored.select("ingest_seq").distinct().collect())
+    assert seqs == list(range(1, len(seqs) + 1))
+    assert state.read(spark).count() >= 1
