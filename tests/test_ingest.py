@@ -179,3 +179,16 @@ def test_long_lived_store_from_empty_tables(spark, sf001, tmp_path):
     seqs = sorted(r[0] for r in stored.select("ingest_seq").distinct().collect())
     assert seqs == list(range(1, len(seqs) + 1))
     assert state.read(spark).count() >= 1
+
+
+def test_run_metrics_match_independent_counts(spark, sf001):
+    from tenderlake.jobs import lines as line_jobs
+    m = jobs.run_metrics(spark, sf001).first()
+    built = line_jobs.build_tenders(spark, sf001)
+    store = read_table(spark, sf001, STORE)
+    stored = {r[0] for r in store.select("id").filter(F.col("id").isNotNull()).distinct().collect()}
+    rows = built.select("id", F.size("products").alias("n")).collect()
+    assert m["built"] == m["distinct_tenders"] == len(rows)
+    assert m["joined_rows"] == sum(r["n"] for r in rows)
+    assert m["inserted"] == sum(1 for r in rows if r["id"] not in stored)
+    assert m["removed"] == store.count() - store.select("id").distinct().count()
