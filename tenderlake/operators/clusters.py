@@ -3,11 +3,8 @@
 Raw spellings with equal normalized forms are one node from the start.  Two
 forms are linked when they appear on lines of the same tender id; each id
 links its forms as a star around its smallest form, so an id with many
-spellings adds one edge per spelling, never all pairs.  Connected components
-then come from min-label propagation: every round, each node takes the
-smallest label among itself and its neighbours, until no label changes.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute only the last round.
+spellings adds one edge per spelling, never all pairs.  The clusters are the
+connected components of these links.
 """
 
 from __future__ import annotations
@@ -16,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.text import normalize_text
+from tenderlake.operators.components import connected_components
 from tenderlake.operators.store import current_tenders
-from tenderlake.session import shared_dir
 
 
 def alias_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,30 +31,6 @@ def alias_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return forms, both_ways
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label each node (column ``node``) with the smallest node of its component.
-
-    ``edges`` has ``src`` and ``dst`` in both directions.  Rounds continue
-    until a fixed point; ``max_rounds`` only guards against a malformed input
-    and raises instead of returning a partial answer.
-    """
-    shared_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("new_label")))
-        step = (labels.join(best, "node")
-                .select("node", F.col("new_label").alias("label"),
-                        (F.col("new_label") < F.col("label")).alias("changed"))
-                .checkpoint())
-        labels = step.select("node", "label")
-        if step.filter(F.col("changed")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
-
-
 def organism_alias_clusters(lines: DataFrame) -> DataFrame:
     """Per raw buyer spelling: its cluster (smallest normalized form) and the cluster's size."""
     forms, edges = alias_edges(lines)
