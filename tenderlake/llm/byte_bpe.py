@@ -41,13 +41,20 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, since ids take much more memory as Python numbers."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _encode_column(df: DataFrame, ranks: bytes) -> DataFrame:
     """Replace the last column, ``text``, by the token ids of each text."""
     keys = df.columns[:-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = pa.array([encoding.encode_ordinary(text) for text in batch.column("text").to_pylist()],
                            pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(k) for k in keys] + [ids], [*keys, "ids"])
@@ -108,7 +115,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_i
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = pa.array([encoding.decode_bytes(ids) for ids in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 

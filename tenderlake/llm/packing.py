@@ -92,13 +92,12 @@ def _word_ids(tokenizer_json: str) -> _WordIds:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_id: int,
-                    key: str = "doc_id", text: str = "text") -> DataFrame:
+                    with_ids: bool = True, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, piece, start, length, ids_crc32, ids): every document's ids, closed by ``end_id``.
 
     Documents of more than ``max_tokens`` ids are cut into pieces of that
     length; the last may be shorter.  A null text counts as empty.  ``ids``
-    are little-endian unsigned 32-bit numbers; Spark skips the column if
-    nobody reads it only when it is dropped before a write, so select what you need.
+    are little-endian unsigned 32-bit numbers, or null if not asked for.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     end = np.array([end_id], "<u4").tobytes()
@@ -111,7 +110,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_i
                 ids = words.of_text(value) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at:at + 4 * max_tokens]
-                    out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    out.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
             yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
 
     return rows.mapInPandas(cut, f"key {rows.dtypes[0][1]}, piece int, start long, length long, "
@@ -203,6 +202,6 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, e
     The pieces are tokenized once and written, without their ids unless asked
     for, before the plan is made from their lengths.
     """
-    pieces = tokenize_pieces(docs, tokenizer_json, capacity, end_id)
+    pieces = tokenize_pieces(docs, tokenizer_json, capacity, end_id, with_ids)
     kept = WorkTables(docs.sparkSession, "packing").save(pieces if with_ids else pieces.drop("ids"), "pieces")
     return pack(kept, capacity, ("doc_id", "piece"))
