@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages
+from tenderlake.llm import (byte_bpe, language, near_duplicates, packing, quality, repeated_passages, vector_duplicates,
+                             vector_search, web_archive)
 from tenderlake.sources.tables import read_table
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -65,3 +66,21 @@ def document_token_ids(spark: SparkSession, tables_dir: str, ranks: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_by_inner_product(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives and report each record as read back through the index."""
+    pages = read_table(spark, tables_dir, "pages")
+    return web_archive.read_captures(pages, *web_archive.archive_pages(pages)).drop("payload")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and class of every embedding among those with its label; one of each class is kept."""
+    classes = vector_duplicates.vector_classes(read_table(spark, tables_dir, "embeddings"))
+    return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.session import WorkTables
@@ -235,6 +235,12 @@ def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
     return whole.unionByName(_merge_tiles(docs, chosen, length, tasks))
 
 
+def as_text(data: str) -> Column:
+    """The text of a column of bytes, without characters that a cut has split."""
+    decode = F.pandas_udf(lambda found: pd.Series([b.decode("utf-8", "ignore") for b in found], dtype=str), "string")
+    return decode(data)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, kept, removed) for each row of ``docs``.
 
