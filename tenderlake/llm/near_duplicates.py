@@ -188,8 +188,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     distinct = work.save(same.select("print", "first.*"), "distinct")
 
     entries = distinct.select("key", "size", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = work.save(entries.join(shared.drop("n"), "band"), "met")
+    # Written apart, so that the join below deals both sides anew and can split a band that very many share.
+    shared = work.save(entries.groupBy("band").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n"))
+                       .filter("n > 1").drop("n"), "shared")
+    met = work.save(entries.join(shared, "band"), "met")
     units = work.save(_with_units(texts.join(met.select("key").distinct(), "key", "left_semi"), words), "units")
 
     sizes = distinct.select(F.col("key").alias("hub"), F.col("size").alias("hub_size"))

@@ -221,8 +221,10 @@ def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -
 def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
     """(key, start, end), possibly overlapping: the bytes of ``docs`` (key, data) to remove."""
     tiles = work.save(_tiles(docs, length), "tiles")
-    anchors = (tiles.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-               .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")))
+    # Written apart, so that the join below deals both sides anew and can split a very frequent anchor.
+    anchors = work.save(tiles.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")), "anchors")
     repeated = work.save(tiles.join(anchors, "gram"), "repeated")
     work.drop("tiles")
     kinds = work.save(repeated.groupBy("gram", "content").agg(
