@@ -14,10 +14,10 @@ proportion to the document plus the signature, not to their product.
 
 *Candidates.*  Coordinates are grouped into bands; documents that agree on a
 whole band meet.  Documents with equal multisets count as one from the start.
-In each band, everybody is compared with the smallest document only.  Those
-that remain apart from it after all links are followed are then compared with
-everyone they met, so no candidate is skipped, yet a large group of near
-copies never emits all its pairs.
+In each band, everybody is compared with one document only, a different one
+in every band.  Those that remain apart from it after all links are followed
+are then compared with everyone they met, so no candidate is skipped, yet a
+large group of near copies never emits all its pairs.
 
 *Check.*  Candidates are compared exactly, and a class is a connected group.
 """
@@ -36,6 +36,8 @@ from tenderlake.operators.components import component_stars
 from tenderlake.session import WorkTables
 
 BANDS, ROWS = 32, 8
+#: Documents on each side of a tile, about.
+TILE = 400
 #: Ranks below this are searched first; each further slab doubles the ranks searched.
 FIRST_SLAB = 0.5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -172,6 +174,65 @@ def _similar(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
             .select("src", "dst"))
 
 
+def similar_in_tile(units: list[np.ndarray], rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, column) of documents, by position, that are as similar as ``threshold``.
+
+    Common shingles are counted for all pairs at once, by products of
+    matrices that say which document has which shingle.
+    """
+    sizes = np.array([len(u) for u in units])
+    owner = np.repeat(np.arange(len(units)), sizes)
+    _, shingle, counts = np.unique(np.concatenate(units), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    place = np.cumsum(shared) - 1
+    owner, shingle = owner[shared[shingle]], place[shingle[shared[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    common, width = np.zeros((len(rows), len(columns)), np.float32), 4096
+    for start in range(0, int(shared.sum()), width):
+        part = slice(*np.searchsorted(shingle, (start, start + width)))
+        has = np.zeros((len(units), width), np.float32)
+        has[owner[part], shingle[part] - start] = 1
+        common += has[rows] @ has[columns].T
+    one, two = np.nonzero(common >= threshold * (sizes[rows][:, None] + sizes[columns] - common))
+    return rows[one], columns[two]
+
+
+def _links_of_strays(placed: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """Links (src, dst) between each stray and the other components that it met in a band.
+
+    ``placed`` has a row for each document of a band.  The strays and the
+    members of a band meet tile by tile, within tasks, so their pairs are
+    compared but never become rows.
+    """
+    sizes = placed.groupBy("band").agg(F.count_if("stray").alias("strays"), F.count(F.lit(1)).alias("members")).filter("strays > 0")
+    tiles = sizes.select(
+        "band", F.ceil(F.col("strays") / TILE).cast("int").alias("high"), F.ceil(F.col("members") / TILE).cast("int").alias("wide"))
+    entries = placed.join(tiles, "band")
+    number = F.xxhash64("key")
+    as_member = entries.select("band", "key", "component", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("down"),
+                               F.pmod(number, "wide").cast("int").alias("across"))
+    as_stray = entries.filter("stray").select("band", "key", "component", F.lit(True).alias("asks"), F.pmod(number, "high").cast("int").alias("down"),
+                                              F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("across"))
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        found = set()
+        for _, band in tile.groupby("band"):
+            keys, components = band["key"].to_numpy(), band["component"].to_numpy()
+            asks = band["asks"].to_numpy()
+            if asks.any() and not asks.all():
+                for a, b in zip(*similar_in_tile(list(band["units"]), np.flatnonzero(asks), np.flatnonzero(~asks), threshold)):
+                    if components[a] != components[b]:
+                        found.add((keys[a], components[b]))
+        return pd.DataFrame(list(found), columns=["src", "dst"])
+
+    key_type = dict(placed.dtypes)["key"]
+    # Small bands share a task; a large band's tiles go to tasks of their own.
+    return (as_member.unionByName(as_stray).join(units, "key")
+            .withColumn("share", F.pmod("band", F.lit(4096)))
+            .groupBy("share", "down", "across").applyInPandas(compare, f"src {key_type}, dst {key_type}"))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """(key, class_id) for every row of ``docs``: the smallest key among its near-duplicates, itself included.
@@ -189,13 +250,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
 
     entries = distinct.select("key", "size", F.explode("bands").alias("band"))
     # Written apart, so that the join below deals both sides anew and can split a band that very many share.
-    shared = work.save(entries.groupBy("band").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n"))
+    shared = work.save(entries.groupBy("band").agg(F.min_by("key", F.xxhash64("key", "band")).alias("hub"), F.count(F.lit(1)).alias("n"))
                        .filter("n > 1").drop("n"), "shared")
     met = work.save(entries.join(shared, "band"), "met")
-    units = work.save(_with_units(texts.join(met.select("key").distinct(), "key", "left_semi"), words), "units")
+    # Candidates grow with the corpus, so they are never sent to every task, however few they are.
+    candidates = met.select("key").distinct().hint("merge")
+    units = work.save(_with_units(texts.join(candidates, "key", "left_semi"), words), "units")
 
     sizes = distinct.select(F.col("key").alias("hub"), F.col("size").alias("hub_size"))
-    to_hub = (met.filter("key > hub").groupBy("hub", "key").agg(F.first("size").alias("size")).join(sizes, "hub")
+    to_hub = (met.filter("key <> hub").groupBy("hub", "key").agg(F.first("size").alias("size")).join(sizes, "hub")
               .filter(F.least("size", "hub_size") >= threshold * F.greatest("size", "hub_size"))
               .select(F.col("key").alias("src"), F.col("hub").alias("dst")))
     links = work.save(_similar(to_hub, units, threshold), "links")
@@ -204,14 +267,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     placed = (met.join(joined.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     hubs = placed.filter("key = hub").select("band", F.col("component").alias("hub_component"))
-    placed = work.save(placed.join(hubs, "band"), "placed")
-    stray = placed.filter("component <> hub_component").select(
-        "band", F.col("key").alias("src"), F.col("component").alias("src_component"), F.col("size").alias("src_size"))
-    apart = (stray.join(placed.filter("key <> hub"), "band")
-             .filter("component <> src_component and (component = hub_component or key < src)")
-             .filter(F.least("size", "src_size") >= threshold * F.greatest("size", "src_size"))
-             .select("src", F.col("key").alias("dst")).distinct())
-    more = work.save(_similar(apart, units, threshold), "more-links")
+    placed = work.save(placed.join(hubs, "band").select(
+        "band", "key", "component", (F.col("component") != F.col("hub_component")).alias("stray")), "placed")
+    more = work.save(_links_of_strays(placed, units, threshold), "more-links")
 
     classes = component_stars(links.unionByName(more)).withColumnRenamed("node", "key")
     of_print = distinct.select("print", "key").join(classes, "key", "left").select(
