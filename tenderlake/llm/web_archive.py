@@ -191,7 +191,7 @@ class CaptureIndex:
 def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataFrame:
     """(page_id, payload, payload_bytes, payload_digest, record_type, refers_to) of ``wanted`` (page_id, url).
 
-    Tasks look up neighbouring keys, so each touches few blocks.  The
+    A task looks up about four blocks' worth of neighbouring keys.  The
     directory has a row for thousands of captures and goes to every task.
     """
     rows = sorted(map(tuple, directory.select("first", "file", "offset", "length").collect()))
@@ -214,7 +214,8 @@ def read_captures(wanted: DataFrame, folder: str, directory: DataFrame) -> DataF
                                                  "refers_to"]).astype({"refers_to": "Int64"})
 
     key = F.pandas_udf(lambda urls, ids: pd.Series(map(capture_key, urls, ids), dtype=str), "string")
-    return (wanted.select("page_id", key(F.coalesce("url", F.lit("")), "page_id").alias("key")).repartitionByRange("key")
+    return (wanted.select("page_id", key(F.coalesce("url", F.lit("")), "page_id").alias("key"))
+            .repartitionByRange(max(1, len(rows) // 4), "key")
             .mapInPandas(look_up, "page_id long, payload binary, payload_bytes long, payload_digest string, "
                                   "record_type string, refers_to long"))
 
