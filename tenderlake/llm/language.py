@@ -130,21 +130,27 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", rows_per_language:
             yield pd.DataFrame({"lang": batch["lang"], "at": [a.astype(np.int32) for a, _ in found],
                                 "value": [v.astype(np.float32) for _, v in found]})
 
-    sample = (about_per_class(usable, "lang", key, rows_per_language)
-              .mapInPandas(vectors, "lang string, at array<int>, value array<float>").toPandas())
-    languages = sorted(sample["lang"].unique())
-    if not languages:
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        langs, rows = [], []
+        for batch in batches:
+            langs += batch["lang"].tolist()
+            rows += [(np.array(a), np.array(v)) for a, v in zip(batch["at"], batch["value"])]
+        if rows:
+            languages = sorted(set(langs))
+            classes, held = np.searchsorted(languages, langs), np.arange(len(rows)) % 5 == 4
+            weights = fit_ftrl([r for r, h in zip(rows, held) if not h], classes[~held], len(languages))
+            logits = np.array([v @ weights[a] for (a, v), h in zip(rows, held) if h])
+            yield pd.DataFrame({"languages": [languages], "weights": [weights.astype(np.float32).tobytes()],
+                                "temperature": [fit_temperature(logits, classes[held]) if held.any() else 1.0]})
+
+    # The sample is bounded, so one task can learn from it; only the weights come to the driver.
+    fitted = (about_per_class(usable, "lang", key, rows_per_language)
+              .mapInPandas(vectors, "lang string, at array<int>, value array<float>").repartition(1)
+              .mapInPandas(fit, "languages array<string>, weights binary, temperature double").first())
+    if fitted is None:
         return LanguageModel([UNDETERMINED], idf, np.zeros((BUCKETS, 1)), 1.0)
-    rows = [(np.asarray(a), np.asarray(v, float)) for a, v in zip(sample["at"], sample["value"])]
-    classes = np.searchsorted(languages, sample["lang"])
-    held = np.arange(len(rows)) % 5 == 4
-    weights = fit_ftrl([r for r, h in zip(rows, held) if not h], classes[~held], len(languages))
-    if held.any():
-        logits = np.array([v @ weights[a] for (a, v), h in zip(rows, held) if h])
-        temperature = fit_temperature(logits, classes[held])
-    else:
-        temperature = 1.0
-    return LanguageModel(languages, idf.astype(np.float32), weights.astype(np.float32), temperature)
+    weights = np.frombuffer(fitted["weights"], np.float32).reshape(BUCKETS, -1)
+    return LanguageModel(list(fitted["languages"]), idf.astype(np.float32), weights, fitted["temperature"])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
