@@ -32,7 +32,7 @@ UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 #: Words of these characters have one composed form and are lowered letter by letter.
 PLAIN_WORD = regex.compile(r"[\n\x21-\x7e\xa1-\xac\xae-\xffŒœ]*")
 #: Words a worker remembers before it lets go of those it has not met lately.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 
 
 def _visible_bytes() -> dict[int, str]:
