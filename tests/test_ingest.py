@@ -154,16 +154,43 @@ def test_ingest_reports_its_counters(spark, sf001):
     assert m["runs"] >= m["nonempty_runs"] == m["watermarks_advanced"] and m["product_rows"] >= m["inserted"]
 
 
-def test_daily_run_report_has_one_row_per_fetch_run(spark, sf001):
-    report = jobs.daily_run_entry(spark, sf001)
-    rows = report.collect()
-    assert len(rows) == read_table(spark, sf001, FETCH_RUNS).count()
-    located = {r["run_id"] for r in latest_complete_file(read_table(spark, sf001, "export_files"),
-                                                         read_table(spark, sf001, FETCH_RUNS), ".zip").collect()}
-    for r in rows:
-        assert r["status"] in ("ingested", "download pending", "no finished export")
-        assert (r["status"] == "ingested") == (r["run_id"] in located)
-        assert r["appended"] >= 0 and (r["appended"] == 0 or r["nonempty"])
+def daily_tables(spark, sf001, folder, export="landing/feed=a/run_date=2026-03-03/x.zip"):
+    """Small made-up tables: run 1 has a finished export, run 2 (later) one that is still downloading."""
+    def write(name, rows):
+        like = read_table(spark, sf001, name)
+        blank = dict.fromkeys(like.columns)
+        spark.createDataFrame([tuple((blank | r).values()) for r in rows], like.schema).write.parquet(f"{folder}/{name}.parquet")
+
+    write(LINES, [{"source_file": export, "row_ord": n, "id": f"1-{n}-LE26", "publishDate": "2026-03-02 10:00:00"} for n in (9, 10, 11)])
+    write(BUDGETS, [])
+    write(STORE, [{"record_id": 1, "ingest_seq": 1, "id": "1-9-LE26"}])
+    write(RUN_STATE, [{"feed": "a", "last_run_date": "2026-03-09", "ingest_seq": 1, "written_at": at("2026-03-09")}])
+    write(FETCH_RUNS, [{"run_id": 1, "feed": "a", "run_date": "2026-03-03", "started_at": at("2026-03-03")},
+                       {"run_id": 2, "feed": "a", "run_date": "2026-03-04", "started_at": at("2026-03-04")}])
+    write("export_files", [{"run_id": 1, "feed": "a", "path": "x.zip", "mtime": at("2026-03-03", 9), "size_bytes": 5},
+                           {"run_id": 2, "feed": "a", "path": "y.zip.crdownload", "mtime": at("2026-03-04", 9), "size_bytes": 5}])
+    return str(folder)
+
+
+def test_daily_run_ingests_its_own_export(spark, sf001, tmp_path):
+    folder = daily_tables(spark, sf001, tmp_path)
+    done = jobs.daily_run_entry(spark, folder, run_id=1).collect()
+    assert [(r["status"], r["nonempty"], r["appended"]) for r in done] == [("ingested", True, 2)]
+    waiting = jobs.daily_run_entry(spark, folder).collect()
+    assert [(r["run_id"], r["status"], r["appended"]) for r in waiting] == [(2, "download pending", 0)]
+    assert jobs.daily_run_entry(spark, folder, run_id=99).count() == 0
+
+
+def test_ingest_reads_either_order_of_folders_for_any_number_of_runs(spark, sf001, tmp_path):
+    folder = daily_tables(spark, sf001, tmp_path, "landing/run_date=2026-03-03/feed=a/x.zip")
+    for n in (1, 70):
+        runs = spark.createDataFrame([("a", dt.date(2026, 3, 3) + dt.timedelta(days=k), k + 1) for k in range(n)],
+                                     "feed string, run_day date, run_order long")
+        store, state = (AppendTable((), str(tmp_path / f"{name}-{n}"), schema)
+                        for name, schema in (("store", schemas.STORE), ("state", schemas.STATE)))
+        done = plan.ingest_runs(read_table(spark, folder, LINES), read_table(spark, folder, BUDGETS), store, state, runs,
+                                F.lit(at("2026-03-03")))
+        assert done.inserted == 3
 
 
 def test_long_lived_store_from_empty_tables(spark, sf001, tmp_path):
