@@ -82,12 +82,16 @@ def to_ascii(col: Column, lowered: bool = False) -> Column:
     which keeps the generated code small.
     """
     src, dst, multi = transliteration()
-    out = F.translate(col, src, dst)
-    for ch, text in multi:
-        if lowered and ch != ch.lower():
-            continue
-        out = F.replace(out, F.lit(ch), F.lit(text))
-    return F.regexp_replace(out, "[^\\x00-\\x7F]", "")
+
+    def expand(text: Column) -> Column:
+        for ch, letters in multi:
+            if not lowered or ch == ch.lower():
+                text = F.replace(text, F.lit(ch), F.lit(letters))
+        return F.regexp_replace(text, "[^\\x00-\\x7F]", "")
+
+    # Most texts are plain ASCII after ``translate``.  The one-element array names its result, so it is computed once.
+    translated = F.array(F.translate(col, src, dst))
+    return F.get(F.transform(translated, lambda t: F.when(F.octet_length(t) == F.length(t), t).otherwise(expand(t))), 0)
 
 
 def collapse_spaces(col: Column) -> Column:
