@@ -199,4 +199,6 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                           .otherwise(F.lit("quarantine"))))
     out = new_work_dir(spark, "quarantine")
     tagged.write.partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=quarantine").select("source_file", "row_ord", "reason")
+    # The declared schema also reads a folder without any such row.
+    return (spark.read.schema(tagged.schema).parquet(out).filter(F.col("status") == "quarantine")
+            .select("source_file", "row_ord", "reason"))

@@ -8,6 +8,8 @@ back, so the returned frame does not recompute the repair.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tenderlake.operators.lines import first_non_null
 from tenderlake.session import new_work_dir
 from tenderlake.sources.tables import LINES, STORE, read_table
 
+log = logging.getLogger(__name__)
+
 STORE_COLUMNS = ("record_id", "ingest_seq", "id", "name", "organism", "region", "publishDate", "closeDate",
                  "prod_count", "filtered_out", "budget", "currency", "products", "control_lic_obs",
                  "selected", "link")
@@ -40,20 +44,27 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_groups(_store(spark, tables_dir))
 
 
+def _write_repaired(store: DataFrame, out: str) -> DataFrame:
+    """Write ``store``, ``removed`` (per id) and ``removed_total`` under ``out``; return ``removed``."""
+    ops.oldest_per_id(store, STORE_COLUMNS).write.parquet(f"{out}/store")
+    ops.removed_per_id(store).write.parquet(f"{out}/removed")
+    removed = store.sparkSession.read.parquet(f"{out}/removed")
+    total = removed.agg(F.coalesce(F.sum("removed"), F.lit(0)).alias("removed_total"))
+    total.write.parquet(f"{out}/removed_total")
+    log.info("removed %d duplicate records; tables under %s", total.first()[0], out)
+    return removed
+
+
 def remove_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the surviving store to a new table; return removals per id (their sum is the total)."""
-    store = _store(spark, tables_dir)
-    out = new_work_dir(spark, "store-deduplicated")
-    ops.oldest_per_id(store, STORE_COLUMNS).write.parquet(out)
-    return ops.removed_per_id(store)
+    """Write the surviving store, the removals per id and their total as new tables; return the removals per id."""
+    return _write_repaired(_store(spark, tables_dir), new_work_dir(spark, "store-deduplicated"))
 
 
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a compacted store (oldest record per id) to a new path and return it."""
     store = _store(spark, tables_dir)
     out = new_work_dir(spark, "store-compacted")
-    ops.oldest_per_id(store, STORE_COLUMNS).write.parquet(f"{out}/store")
-    ops.removed_per_id(store).write.parquet(f"{out}/removed")
+    _write_repaired(store, out)
     return spark.read.parquet(f"{out}/store")
 
 

@@ -30,7 +30,8 @@ def product_sets(store: DataFrame, min_size: int = 3) -> DataFrame:
 
 def prefix_length(size_col, threshold: float):
     """Products to index for a set of the given size at the given Jaccard threshold."""
-    return size_col - F.ceil(size_col * F.lit(threshold)).cast("int") + 1
+    # A product such as 0.55 * 100 may come out just above the whole number that it is.
+    return size_col - F.ceil(size_col * F.lit(threshold) - 1e-9).cast("int") + 1
 
 
 def near_duplicate_tenders(store: DataFrame, threshold: float = 0.8, min_size: int = 3) -> DataFrame:
@@ -51,8 +52,8 @@ def near_duplicate_tenders(store: DataFrame, threshold: float = 0.8, min_size: i
     a = prefixes.alias("a")
     b = prefixes.alias("b")
     # Length filter: Jaccard is at most min(|A|, |B|) / max(|A|, |B|), so the sizes must be within t.
-    sizes_close = ((F.col("a.size") >= F.lit(threshold) * F.col("b.size"))
-                   & (F.col("b.size") >= F.lit(threshold) * F.col("a.size")))
+    sizes_close = ((F.col("a.size") >= F.lit(threshold) * F.col("b.size") - 1e-9)
+                   & (F.col("b.size") >= F.lit(threshold) * F.col("a.size") - 1e-9))
     candidates = (a.join(b, (F.col("a.organism") == F.col("b.organism")) & (F.col("a.item") == F.col("b.item"))
                          & (F.col("a.id") < F.col("b.id")) & sizes_close)
                   .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),

@@ -47,7 +47,7 @@ def read_budget_file(name: str, content: bytes, headers: dict[str, str],
         raise BudgetFileError(f"budget file {name} lacks headers {missing}")
     idx = {field: position[h] for h, field in headers.items()}
     out = []
-    for n, row in enumerate(reader, start=1):
+    for n, row in enumerate(filter(None, reader), start=1):  # a blank line is no row
         def cell(field: str):
             i = idx[field]
             value = row[i] if i < len(row) else None

@@ -1,4 +1,4 @@
-"""Shared Spark session, table folders and DuckDB views for the tests.
+"""Shared Spark session and table folders for the tests.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 table folders comes from the
 TEST_DATA_DIR environment variable.
@@ -9,13 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tender_lines", "tender_budgets", "tender_store", "fetch_runs", "export_files",
-          "run_state", "portal_pages")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -50,11 +46,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per table of the folder."""
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con

@@ -5,7 +5,7 @@ from __future__ import annotations
 from importlib import resources
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck
+from duck_views import duck
 
 from tenderlake.jobs import lines as jobs
 
