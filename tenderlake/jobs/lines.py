@@ -172,6 +172,11 @@ def tender_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.tender_versions(_lines(spark, tables_dir))
 
 
+def amendment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until an export changed a tender's closing date, per buyer."""
+    return profiles.amendment_lag(_lines(spark, tables_dir))
+
+
 def orphan_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget rows for tenders that no export lists."""
     return profiles.orphan_budgets(_budgets(spark, tables_dir), _lines(spark, tables_dir))

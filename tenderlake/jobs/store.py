@@ -21,7 +21,7 @@ from tenderlake.operators import store as ops
 from tenderlake.operators.lines import add_review_defaults as defaults
 from tenderlake.operators.lines import first_non_null
 from tenderlake.session import new_work_dir
-from tenderlake.sources.tables import LINES, STORE, read_table
+from tenderlake.sources.tables import LINES, REVIEW_EDITS, STORE, read_table
 
 log = logging.getLogger(__name__)
 
@@ -199,3 +199,8 @@ def store_growth_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def buyer_cluster_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenders and budgets per buyer alias cluster and currency."""
     return clusters.buyer_cluster_spend(read_table(spark, tables_dir, LINES), _store(spark, tables_dir))
+
+
+def reviewer_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits, records and first reviews per reviewer and day."""
+    return reports.reviewer_throughput(read_table(spark, tables_dir, REVIEW_EDITS))

@@ -164,3 +164,14 @@ def store_growth_by_batch(store: DataFrame) -> DataFrame:
             .select("ingest_seq", "records", "null_ids",
                     F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"),
                     F.coalesce("repeat_ids", F.lit(0)).cast("bigint").alias("repeat_ids")))
+
+
+def reviewer_throughput(edits: DataFrame) -> DataFrame:
+    """Per reviewer (null is one group) and day: edits, records touched, records nobody had edited before."""
+    order = F.struct("edited_at", "edit_id")
+    first = edits.groupBy("record_id").agg(F.min_by("edit_id", order).alias("first_edit_id"))
+    marked = edits.join(first, "record_id", "left")
+    return marked.groupBy("reviewer", F.to_date("edited_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("edits"), F.count_distinct("record_id").alias("records"),
+        F.count_if(F.col("edit_id") == F.col("first_edit_id")).alias("first_reviews"),
+        F.min("edited_at").alias("first_edit"), F.max("edited_at").alias("last_edit"))

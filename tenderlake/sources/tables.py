@@ -12,6 +12,7 @@ FETCH_RUNS = "fetch_runs"
 EXPORT_FILES = "export_files"
 RUN_STATE = "run_state"
 PORTAL_PAGES = "portal_pages"
+REVIEW_EDITS = "review_edits"
 
 
 def table_path(tables_dir: str, name: str) -> str:
