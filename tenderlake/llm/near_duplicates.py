@@ -210,9 +210,11 @@ def _links_of_strays(placed: DataFrame, units: DataFrame, threshold: float) -> D
         "band", F.ceil(F.col("strays") / TILE).cast("int").alias("high"), F.ceil(F.col("members") / TILE).cast("int").alias("wide"))
     entries = placed.join(tiles, "band")
     number = F.xxhash64("key")
-    as_member = entries.select("band", "key", "component", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("down"),
+    as_member = entries.select("band", "key", "component", F.lit(False).alias("asks"),
+                               F.explode(F.sequence(F.lit(0), F.col("high") - 1)).alias("down"),
                                F.pmod(number, "wide").cast("int").alias("across"))
-    as_stray = entries.filter("stray").select("band", "key", "component", F.lit(True).alias("asks"), F.pmod(number, "high").cast("int").alias("down"),
+    as_stray = entries.filter("stray").select("band", "key", "component", F.lit(True).alias("asks"),
+                                              F.pmod(number, "high").cast("int").alias("down"),
                                               F.explode(F.sequence(F.lit(0), F.col("wide") - 1)).alias("across"))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
