@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tenderlake.config import LINK_PREFIX
 from tenderlake.functions.dates import coerce_timestamp, run_day_of_path
 from tenderlake.functions.ids import build_link as link_of
-from tenderlake.operators import approx, clusters, reports, similarity
+from tenderlake.operators import approx, clusters, ranking, reconcile, reports, similarity, spend
 from tenderlake.operators import store as ops
 from tenderlake.operators.lines import add_review_defaults as defaults
 from tenderlake.operators.lines import first_non_null
-from tenderlake.session import new_work_dir
-from tenderlake.sources.tables import LINES, REVIEW_EDITS, STORE, read_table
+from tenderlake.session import WorkTables, new_work_dir
+from tenderlake.sources.tables import BUDGETS, EXCHANGE_RATES, LINES, REVIEW_EDITS, STORE, read_table
 
 log = logging.getLogger(__name__)
 
@@ -204,3 +204,31 @@ def buyer_cluster_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reviewer_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edits, records and first reviews per reviewer and day."""
     return reports.reviewer_throughput(read_table(spark, tables_dir, REVIEW_EDITS))
+
+
+def missed_tenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenders that exports listed but the store never received, and why."""
+    return reconcile.missed_tenders(read_table(spark, tables_dir, LINES), _store(spark, tables_dir))
+
+
+def replay_review_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewer fields of every stored record rebuilt from the edit log, compared with the stored ones."""
+    return reconcile.replay_review_edits(_store(spark, tables_dir), read_table(spark, tables_dir, REVIEW_EDITS))
+
+
+def refresh_stored_tenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a store whose tenders show what their newest export says, reviewer fields kept, and return it."""
+    store, lines = _store(spark, tables_dir).select(*STORE_COLUMNS), read_table(spark, tables_dir, LINES)
+    work = WorkTables(spark, "store-refreshed")
+    exports = work.save(reconcile.exports_of_stored(lines, store), "exports")
+    return work.save(reconcile.refresh_stored_tenders(store, lines, read_table(spark, tables_dir, BUDGETS), exports), "store")
+
+
+def spend_in_pesos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced budgets per buyer and month in pesos, at the rate of the day they were announced."""
+    return spend.spend_in_pesos(read_table(spark, tables_dir, BUDGETS), read_table(spark, tables_dir, EXCHANGE_RATES))
+
+
+def rank_tenders_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tenders awaiting review, scored by how likely reviewers are to select them."""
+    return ranking.rank_tenders_for_review(_store(spark, tables_dir), read_table(spark, tables_dir, REVIEW_EDITS))

@@ -13,6 +13,7 @@ EXPORT_FILES = "export_files"
 RUN_STATE = "run_state"
 PORTAL_PAGES = "portal_pages"
 REVIEW_EDITS = "review_edits"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(tables_dir: str, name: str) -> str:

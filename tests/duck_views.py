@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 
 TABLES = ("tender_lines", "tender_budgets", "tender_store", "fetch_runs", "export_files",
-          "run_state", "portal_pages")
+          "run_state", "portal_pages", "exchange_rates", "review_edits")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
