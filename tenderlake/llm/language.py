@@ -127,7 +127,7 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", rows_per_language:
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [tf_idf(text, idf) for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "at": [a.astype(np.int32) for a, _ in found],
+            yield pd.DataFrame({"key": batch[key], "lang": batch["lang"], "at": [a.astype(np.int32) for a, _ in found],
                                 "value": [v.astype(np.float32) for _, v in found]})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,8 +144,10 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", rows_per_language:
                                 "temperature": [fit_temperature(logits, classes[held]) if held.any() else 1.0]})
 
     # The sample is bounded, so one task can learn from it; only the weights come to the driver.
+    # Its order decides the weights, so it is sorted to learn the same ones every time.
     fitted = (about_per_class(usable, "lang", key, rows_per_language)
-              .mapInPandas(vectors, "lang string, at array<int>, value array<float>").repartition(1)
+              .mapInPandas(vectors, f"key {usable.dtypes[0][1]}, lang string, at array<int>, value array<float>")
+              .repartition(1).sortWithinPartitions("key")
               .mapInPandas(fit, "languages array<string>, weights binary, temperature double").first())
     if fitted is None:
         return LanguageModel([UNDETERMINED], idf, np.zeros((BUCKETS, 1)), 1.0)

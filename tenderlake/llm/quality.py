@@ -195,7 +195,7 @@ def fit_quality_model(features: DataFrame, labels: DataFrame, rows_per_label: in
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = features.join(known, "doc_id")
     counts = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
-    sample = about_per_class(labelled, "quality", "doc_id", rows_per_label).select("features", "quality").toPandas()
+    sample = about_per_class(labelled, "quality", "doc_id", rows_per_label).toPandas().sort_values("doc_id")
     if sample.empty:
         return QualityModel()
     y = sample["quality"].to_numpy(float)

@@ -212,3 +212,13 @@ def test_digest_of_ids_is_what_the_library_gives(spark, sf001, tokenizers_dir):
     ids = byte_bpe._encoding(byte_bpe.read_ranks(os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken"))).encode_ordinary(text)
     assert row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest() and row["n_tokens"] == len(ids)
+
+
+def test_language_model_does_not_depend_on_the_order_of_rows(spark):
+    # Made-up words of two languages that share letters.
+    rows = [(n, f"{a} {b} {n % 7}", lang) for n, (a, b, lang) in enumerate(
+        [("casa", "perro", "es"), ("house", "dog", "en"), ("cosa", "pero", "es"), ("horse", "does", "en")] * 10)]
+    models = [language.fit_language_model(spark.createDataFrame(order, "doc_id long, text string, lang string").repartition(n))
+              for order, n in ((rows, 1), (rows[::-1], 3))]
+    assert models[0].languages == models[1].languages == ["en", "es"]
+    assert (models[0].weights == models[1].weights).all() and models[0].temperature == models[1].temperature
