@@ -14,14 +14,21 @@ through a distributed merge sort: tasks sort the suffixes at its anchors and
 exchange them as front-coded runs (each suffix without the bytes it shares
 with the one before); a loser tree merges the runs and carries along how much
 each suffix shares with the last one taken, so known common prefixes are never
-compared again.  Suffixes that share their first ``GRAM`` bytes come out side
-by side, with the length of their common prefix, and only windows within that
-length are compared with each other.
+compared again.  Suffixes with a common beginning come out side by side, with
+the length of their common prefix, and only windows within that length are
+compared with each other.
+
+A tile enters the sort as two suffixes, one from its anchor and one from
+further left, each with the windows that mostly lie behind its start.  Equal
+windows then have more than half their bytes in common from there on, so a
+short string that very many texts share, each in other surroundings, is spread
+over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,8 +159,8 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[tupl
 def _repeated_windows(group: list[tuple[int, bytes, tuple]], length: int) -> Iterator[tuple[object, int, int]]:
     """(key, first, last): runs of windows that occur in more than one tile of the group.
 
-    The group's suffixes share their anchor's bytes; each comes with what it
-    shares with the suffix before it.
+    The group's suffixes begin alike; each comes with what it shares with the
+    suffix before it.
     """
     table = _mix(np.arange(1, 257).astype(np.uint64) * _BASE)
     powers = np.cumprod(np.full(2 * length, _BASE | np.uint64(1)))
@@ -163,7 +170,7 @@ def _repeated_windows(group: list[tuple[int, bytes, tuple]], length: int) -> Ite
         windows = len(left) + min(reach, len(suffix)) - length + 1
         if windows > 0:
             data = np.frombuffer(left + suffix, np.uint8)
-            start = length - len(left)  # the anchor stands at the same place for all
+            start = length - len(left)  # the suffix begins at the same place for all
             sums = np.concatenate([[np.uint64(0)], np.cumsum(table[data] * powers[start:start + len(data)])])
             members.append(np.full(windows, n))
             places.append(np.arange(windows) - len(left))
@@ -182,18 +189,29 @@ def _repeated_windows(group: list[tuple[int, bytes, tuple]], length: int) -> Ite
             yield key, start + int(place[run[0]]), start + int(place[run[-1]])
 
 
+def suffixes_of_tile(anchor: int, first: int, last: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """(start, first, last): where a tile's suffixes start, and the windows that each stands for."""
+    back = (length - GRAM) // 2 + 1
+    if first <= anchor - back:
+        yield anchor - back, first, min(last, anchor - back)
+    if last > anchor - back:
+        yield anchor, max(first, anchor - back + 1), last
+
+
 def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -> DataFrame:
     """Spans (key, start, end) of the chosen tiles' windows that repeat, by the merge sort described above."""
     key_type = dict(texts.dtypes)["key"]
-    wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("gram", "anchor", "first", "last")).alias("tiles"))
+    common = GRAM + (length - GRAM) // 2  # bytes that equal windows share from their suffixes' start on, at least
+    wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("tiles"))
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts: dict[int, list] = {}
             for key, data, tiles in zip(batch["key"], batch["data"], batch["tiles"]):
                 for tile in tiles:
-                    gram, anchor, first, last = tile["gram"], tile["anchor"], tile["first"], tile["last"]
-                    parts.setdefault(gram % tasks, []).append((data[anchor:last + length], key, first, data[first:anchor]))
+                    for start, first, last in suffixes_of_tile(tile["anchor"], tile["first"], tile["last"], length):
+                        part = zlib.crc32(data[start:start + common]) % tasks
+                        parts.setdefault(part, []).append((data[start:last + length], key, first, data[first:start]))
             out = []
             for part, found in parts.items():
                 found.sort(key=lambda row: row[0])
@@ -205,7 +223,7 @@ def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -
         ordered = merge_runs([zip(r.shared, r.rests, zip(r.keys, r.firsts, r.lefts)) for r in runs.itertuples()])
         spans, group = [], []
         for found in ordered:
-            if group and found[0] < GRAM:
+            if group and found[0] < common:
                 spans.extend(_repeated_windows(group, length))
                 group = []
             group.append(found)
@@ -232,7 +250,7 @@ def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
         F.min(F.struct("key", "anchor", "first", "last")).alias("tile")), "kinds")
     whole = (repeated.join(kinds.filter("n > 1").select("gram", "content"), ["gram", "content"])
              .select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
-    chosen = kinds.filter("differ").select("gram", "tile.*")
+    chosen = kinds.filter("differ").select("tile.*")
     tasks = max(1, -(-chosen.count() // TILES_A_TASK))
     return whole.unionByName(_merge_tiles(docs, chosen, length, tasks))
 

@@ -120,6 +120,18 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_equal_windows_share_their_suffixes_beginning():
+    for length in (64, 65, 101, 400):
+        common = repeated_passages.GRAM + (length - repeated_passages.GRAM) // 2
+        anchor, reach = 1000, length - repeated_passages.GRAM
+        for first, last in ((anchor - reach, anchor), (anchor - reach // 2, anchor - reach // 3), (anchor, anchor)):
+            stood_for = []
+            for start, low, high in repeated_passages.suffixes_of_tile(anchor, first, last, length):
+                stood_for += range(low, high + 1)
+                assert all(at <= start and start + common <= at + length for at in range(low, high + 1))
+            assert stood_for == list(range(first, last + 1))
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     rng = random.Random(6)
     for _ in range(200):
