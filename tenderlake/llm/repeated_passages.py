@@ -76,7 +76,11 @@ def tiles_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _tiles(docs: DataFrame, length: int) -> DataFrame:
-    """One row per tile of ``docs`` (key, data), with a hash of all the bytes its windows cover."""
+    """One row per different tile of each of ``docs`` (key, data), with a hash of all the bytes its windows cover.
+
+    ``again`` lists where a tile starts again in the same text, so a line that
+    fills a text moves as one row.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,11 +90,18 @@ def _tiles(docs: DataFrame, length: int) -> DataFrame:
                             for data, (_, _, first, last) in zip(batch["data"].iloc[part], found)
                             for a, b in zip(first.tolist(), last.tolist())]
                 columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
-                yield pd.DataFrame({"key": np.repeat(batch["key"].iloc[part].to_numpy(), [len(f[0]) for f in found]),
-                                    "gram": columns[0].view(np.int64), "content": np.array(contents, np.int64),
-                                    "anchor": columns[1], "first": columns[2], "last": columns[3]})
+                tiles = pd.DataFrame({"text": np.repeat(part, [len(f[0]) for f in found]),
+                                      "gram": columns[0].view(np.int64), "content": np.array(contents, np.int64),
+                                      "anchor": columns[1], "first": columns[2], "last": columns[3]})
+                seen = tiles.duplicated(["text", "content"])
+                starts = tiles[seen].groupby(["text", "content"])["first"].agg(list).astype(object).rename("again")
+                tiles = tiles[~seen].join(starts, on=["text", "content"])
+                tiles["key"] = batch["key"].to_numpy()[tiles["text"]]
+                tiles["again"] = tiles["again"].astype(object).where(tiles["again"].notna(), None)
+                yield tiles.drop(columns="text")
 
-    return docs.mapInPandas(cut, f"key {docs.dtypes[0][1]}, gram long, content long, anchor int, first int, last int")
+    return docs.mapInPandas(cut, f"key {docs.dtypes[0][1]}, gram long, content long, anchor int, first int, last int, "
+                                 "again array<int>")
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -239,17 +250,20 @@ def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -
 def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
     """(key, start, end), possibly overlapping: the bytes of ``docs`` (key, data) to remove."""
     tiles = work.save(_tiles(docs, length), "tiles")
+    starts = F.concat(F.array("first"), F.coalesce("again", F.array().cast("array<int>")))
+    number = F.sum(F.size(starts))
     # Written apart, so that the join below deals both sides anew and can split a very frequent anchor.
     anchors = work.save(tiles.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        number.alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
         .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")), "anchors")
     repeated = work.save(tiles.join(anchors, "gram"), "repeated")
     work.drop("tiles")
     kinds = work.save(repeated.groupBy("gram", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.first("differ").alias("differ"),
+        number.alias("n"), F.first("differ").alias("differ"),
         F.min(F.struct("key", "anchor", "first", "last")).alias("tile")), "kinds")
     whole = (repeated.join(kinds.filter("n > 1").select("gram", "content"), ["gram", "content"])
-             .select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
+             .select("key", F.explode(starts).alias("start"), (F.col("last") - F.col("first") + length).alias("size"))
+             .select("key", "start", (F.col("start") + F.col("size")).alias("end")))
     chosen = kinds.filter("differ").select("tile.*")
     tasks = max(1, -(-chosen.count() // TILES_A_TASK))
     return whole.unionByName(_merge_tiles(docs, chosen, length, tasks))
