@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.operators.store import current_tenders
+from tenderlake.session import WorkTables
 
 EVIDENCE = ("name", "organism", "region", "publishDate", "closeDate", "budget", "currency", "products")
 
@@ -34,12 +35,14 @@ def rank_tenders_for_review(store: DataFrame, edits: DataFrame, penalty: float =
 
     A logistic regression on the terms of the reviewed tenders gives the
     chance of selection; its L1 ``penalty`` leaves only the terms that matter.
-    Without both selected and passed-over tenders, all scores are equal.
+    Without both selected and passed-over tenders, all scores are equal.  The
+    terms are written once, since learning reads them many times.
     """
     touched = edits.select("record_id").distinct().withColumn("edited", F.lit(True))
     tenders = (current_tenders(store, [*EVIDENCE, "record_id", "selected", "filtered_out"]).join(touched, "record_id", "left")
                .select("id", "selected", "filtered_out", (F.col("selected") | F.col("edited").isNotNull()).alias("reviewed"),
                        evidence_terms().alias("terms")))
+    tenders = WorkTables(store.sparkSession, "review-ranking").save(tenders, "terms")
     reviewed = tenders.filter("reviewed").select(F.col("selected").cast("double").alias("label"), "terms")
     waiting = tenders.filter("NOT reviewed AND NOT filtered_out").select("id", "terms")
     counts = {row["label"]: row["count"] for row in reviewed.groupBy("label").count().collect()}
