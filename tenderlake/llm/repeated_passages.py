@@ -22,7 +22,9 @@ A tile enters the sort as two suffixes, one from its anchor and one from
 further left, each with the windows that mostly lie behind its start.  Equal
 windows then have more than half their bytes in common from there on, so a
 short string that very many texts share, each in other surroundings, is spread
-over all tasks.
+over all tasks.  Where even those bytes are shared by more suffixes than one
+task merges, their windows are counted by hash instead, so no task has to hold
+all places of a frequent passage.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -39,7 +42,7 @@ from pyspark.sql import functions as F
 from tenderlake.session import WorkTables
 
 GRAM = 64
-#: Tiles merged by one task, about.
+#: Tiles merged by one task, about; suffixes that begin alike are merged up to this number.
 TILES_A_TASK = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +53,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_BYTES = _mix(np.arange(1, 257).astype(np.uint64) * _BASE)
+
+
 def tiles_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(key, anchor, first, last) of the tiles of a text; windows ``first`` to ``last`` share the anchor.
 
@@ -75,9 +81,30 @@ def tiles_of(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return grams[anchors[first]], anchors[first], first, last
 
 
+def suffixes_of_tile(anchor: int, first: int, last: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """(start, first, last): where a tile's suffixes start, and the windows that each stands for."""
+    back = (length - GRAM) // 2 + 1
+    if first <= anchor - back:
+        yield anchor - back, first, min(last, anchor - back)
+    if last > anchor - back:
+        yield anchor, max(first, anchor - back + 1), last
+
+
+def _common(length: int) -> int:
+    """Bytes that equal windows share from their suffixes' start on, at least."""
+    return GRAM + (length - GRAM) // 2
+
+
+def _beginning(data: bytes, start: int, length: int) -> int:
+    """A number for the bytes that a suffix has in common with those of equal windows."""
+    return zlib.crc32(data[start:start + _common(length)]) >> 1
+
+
 def _tiles(docs: DataFrame, length: int) -> DataFrame:
     """One row per different tile of each of ``docs`` (key, data), with a hash of all the bytes its windows cover.
 
+    ``begins`` has the number of each of its suffixes' beginnings.
+
     ``again`` lists where a tile starts again in the same text, so a line that
     fills a text moves as one row.
     """
@@ -89,10 +116,13 @@ def _tiles(docs: DataFrame, length: int) -> DataFrame:
                 contents = [int.from_bytes(hashlib.blake2b(data[a:b + length], digest_size=8).digest(), "little", signed=True)
                             for data, (_, _, first, last) in zip(batch["data"].iloc[part], found)
                             for a, b in zip(first.tolist(), last.tolist())]
+                begins = [[_beginning(data, start, length) for start, _, _ in suffixes_of_tile(*tile, length)]
+                          for data, (_, *places) in zip(batch["data"].iloc[part], found)
+                          for tile in zip(*(p.tolist() for p in places))]
                 columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in zip(*found)] or [np.zeros(0, np.int64)] * 4
                 tiles = pd.DataFrame({"text": np.repeat(part, [len(f[0]) for f in found]),
                                       "gram": columns[0].view(np.int64), "content": np.array(contents, np.int64),
-                                      "anchor": columns[1], "first": columns[2], "last": columns[3]})
+                                      "anchor": columns[1], "first": columns[2], "last": columns[3], "begins": pd.Series(begins, dtype=object)})
                 seen = tiles.duplicated(["text", "content"])
                 starts = tiles[seen].groupby(["text", "content"])["first"].agg(list).astype(object).rename("again")
                 tiles = tiles[~seen].join(starts, on=["text", "content"])
@@ -101,7 +131,7 @@ def _tiles(docs: DataFrame, length: int) -> DataFrame:
                 yield tiles.drop(columns="text")
 
     return docs.mapInPandas(cut, f"key {docs.dtypes[0][1]}, gram long, content long, anchor int, first int, last int, "
-                                 "again array<int>")
+                                 "begins array<int>, again array<int>")
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -167,25 +197,27 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, object]]]) -> Iterator[tupl
             node //= 2
 
 
+def _window_hashes(data: bytes, left: int, length: int) -> np.ndarray:
+    """A hash of each window of ``data``, the same for equal windows equally far from the byte at ``left``."""
+    powers = np.cumprod(np.full(length + len(data), _BASE | np.uint64(1)))[length - left:][:len(data)]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[np.frombuffer(data, np.uint8)] * powers)])
+    return sums[length:] - sums[:-length]
+
+
 def _repeated_windows(group: list[tuple[int, bytes, tuple]], length: int) -> Iterator[tuple[object, int, int]]:
     """(key, first, last): runs of windows that occur in more than one tile of the group.
 
     The group's suffixes begin alike; each comes with what it shares with the
     suffix before it.
     """
-    table = _mix(np.arange(1, 257).astype(np.uint64) * _BASE)
-    powers = np.cumprod(np.full(2 * length, _BASE | np.uint64(1)))
     members, places, hashes = [], [], []
     for n, (shared, suffix, (key, first, left)) in enumerate(group):
         reach = max(shared if n else 0, group[n + 1][0] if n + 1 < len(group) else 0)
         windows = len(left) + min(reach, len(suffix)) - length + 1
         if windows > 0:
-            data = np.frombuffer(left + suffix, np.uint8)
-            start = length - len(left)  # the suffix begins at the same place for all
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(table[data] * powers[start:start + len(data)])])
             members.append(np.full(windows, n))
             places.append(np.arange(windows) - len(left))
-            hashes.append(sums[length:length + windows] - sums[:windows])
+            hashes.append(_window_hashes(left + suffix, len(left), length)[:windows])
     if len(members) < 2:
         return
     member, place = np.concatenate(members), np.concatenate(places)
@@ -200,20 +232,17 @@ def _repeated_windows(group: list[tuple[int, bytes, tuple]], length: int) -> Ite
             yield key, start + int(place[run[0]]), start + int(place[run[-1]])
 
 
-def suffixes_of_tile(anchor: int, first: int, last: int, length: int) -> Iterator[tuple[int, int, int]]:
-    """(start, first, last): where a tile's suffixes start, and the windows that each stands for."""
-    back = (length - GRAM) // 2 + 1
-    if first <= anchor - back:
-        yield anchor - back, first, min(last, anchor - back)
-    if last > anchor - back:
-        yield anchor, max(first, anchor - back + 1), last
+def _with_tiles(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(key, data, tiles) of the texts that have chosen tiles."""
+    return texts.join(chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("tiles")), "key")
 
 
-def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -> DataFrame:
-    """Spans (key, start, end) of the chosen tiles' windows that repeat, by the merge sort described above."""
-    key_type = dict(texts.dtypes)["key"]
-    common = GRAM + (length - GRAM) // 2  # bytes that equal windows share from their suffixes' start on, at least
-    wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("tiles"))
+def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int, frequent: frozenset[int]) -> DataFrame:
+    """Spans (key, start, end) of the chosen tiles' windows that repeat, by the merge sort described above.
+
+    Suffixes with one of the ``frequent`` beginnings are left to ``_count_windows``.
+    """
+    key_type, common = dict(texts.dtypes)["key"], _common(length)
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,8 +250,10 @@ def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -
             for key, data, tiles in zip(batch["key"], batch["data"], batch["tiles"]):
                 for tile in tiles:
                     for start, first, last in suffixes_of_tile(tile["anchor"], tile["first"], tile["last"], length):
-                        part = zlib.crc32(data[start:start + common]) % tasks
-                        parts.setdefault(part, []).append((data[start:last + length], key, first, data[first:start]))
+                        begin = _beginning(data, start, length)
+                        if begin not in frequent:
+                            parts.setdefault(begin % tasks, []).append(
+                                (data[start:last + length], key, first, data[first:start]))
             out = []
             for part, found in parts.items():
                 found.sort(key=lambda row: row[0])
@@ -241,12 +272,45 @@ def _merge_tiles(texts: DataFrame, chosen: DataFrame, length: int, tasks: int) -
         spans.extend(_repeated_windows(group, length))
         return pd.DataFrame([(k, a, b + length) for k, a, b in spans], columns=["key", "start", "end"])
 
-    return (texts.join(wanted, "key")
+    return (_with_tiles(texts, chosen)
             .mapInPandas(sort, f"part int, shared array<int>, rests array<binary>, keys array<{key_type}>, "
                                "firsts array<int>, lefts array<binary>")
             .groupBy("part").applyInPandas(merge, f"key {key_type}, start int, end int"))
 
 
+def _count_windows(texts: DataFrame, chosen: DataFrame, length: int, frequent: frozenset[int], work: WorkTables) -> DataFrame:
+    """Spans (key, start, end) of the repeated windows of suffixes with one of the ``frequent`` beginnings.
+
+    Windows are equal if their hashes and their places relative to the
+    suffix's start are.
+    """
+    key_type = dict(texts.dtypes)["key"]
+
+    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = ((key, first, first - start,
+                      _window_hashes(data[first:last + length], start - first, length).view(np.int64))
+                     for key, data, tiles in zip(batch["key"], batch["data"], batch["tiles"]) for tile in tiles
+                     for start, first, last in suffixes_of_tile(tile["anchor"], tile["first"], tile["last"], length)
+                     if _beginning(data, start, length) in frequent)
+            for rows in batched(found, 1000):
+                yield pd.DataFrame(rows, columns=["key", "first", "place", "hashes"])
+
+    having = chosen.filter(F.exists("begins", lambda begin: begin.isin(*frequent)))
+    windows = work.save(_with_tiles(texts, having).mapInPandas(
+        hash_windows, f"key {key_type}, first int, place int, hashes array<long>"), "windows")
+    each = (windows.select("key", "first", "place", F.posexplode("hashes").alias("at", "hash"))
+            .withColumn("place", F.col("place") + F.col("at")))
+    # Written apart, so that the join below can split a window that very many texts share.
+    repeated = work.save(each.groupBy("place", "hash").count().filter("count > 1").drop("count"), "repeated-windows")
+    ats = each.join(repeated, ["place", "hash"]).groupBy("key", "first").agg(F.array_sort(F.collect_list("at")).alias("ats"))
+    low = F.array_except("ats", F.transform("ats", lambda at: at + 1))
+    high = F.array_except("ats", F.transform("ats", lambda at: at - 1))
+    return (ats.select("key", "first", F.explode(F.arrays_zip(low.alias("low"), high.alias("high"))).alias("run"))
+            .select("key", (F.col("first") + F.col("run.low")).alias("start"),
+                    (F.col("first") + F.col("run.high") + length).alias("end")))
+
+
 def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
     """(key, start, end), possibly overlapping: the bytes of ``docs`` (key, data) to remove."""
     tiles = work.save(_tiles(docs, length), "tiles")
@@ -260,13 +324,16 @@ def repeated_spans(docs: DataFrame, length: int, work: WorkTables) -> DataFrame:
     work.drop("tiles")
     kinds = work.save(repeated.groupBy("gram", "content").agg(
         number.alias("n"), F.first("differ").alias("differ"),
-        F.min(F.struct("key", "anchor", "first", "last")).alias("tile")), "kinds")
+        F.min(F.struct("key", "anchor", "first", "last", "begins")).alias("tile")), "kinds")
     whole = (repeated.join(kinds.filter("n > 1").select("gram", "content"), ["gram", "content"])
              .select("key", F.explode(starts).alias("start"), (F.col("last") - F.col("first") + length).alias("size"))
              .select("key", "start", (F.col("start") + F.col("size")).alias("end")))
     chosen = kinds.filter("differ").select("tile.*")
     tasks = max(1, -(-chosen.count() // TILES_A_TASK))
-    return whole.unionByName(_merge_tiles(docs, chosen, length, tasks))
+    begins = chosen.select(F.explode("begins").alias("begin")).groupBy("begin").count()
+    frequent = frozenset(row["begin"] for row in begins.filter(F.col("count") > TILES_A_TASK).collect())
+    found = whole.unionByName(_merge_tiles(docs, chosen, length, tasks, frequent))
+    return found.unionByName(_count_windows(docs, chosen, length, frequent, work)) if frequent else found
 
 
 def as_text(data: str) -> Column:

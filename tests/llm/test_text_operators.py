@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tenderlake.llm import byte_bpe, language, near_duplicates, packing, quality, repeated_passages
@@ -116,6 +117,27 @@ def test_repeated_passages_match_brute_force(spark, seed):
     assert got == dict(enumerate(brute_force_removal(texts, 200)))
 
 
+def test_no_task_merges_all_places_of_a_frequent_passage(spark, monkeypatch):
+    merge = repeated_passages._repeated_windows
+
+    def merge_few(group, length):
+        assert len(group) <= 15
+        return merge(group, length)
+
+    monkeypatch.setattr(repeated_passages, "TILES_A_TASK", 15)
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", merge_few)
+    rng = random.Random(6)
+    passage, edge = prose(rng, 60), prose(rng, 12)
+    texts = [f"{prose(rng, 40)} {edge * (n % 3 == 0)}{passage}{edge * (n % 2)} {prose(rng, 40)}" for n in range(60)]
+    cloudpickle.register_pickle_by_value(repeated_passages)  # so that tasks use what is set here
+    try:
+        got = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), [tuple(s) for s in r["removed"]])
+               for r in repeated_passages.remove_repeated_passages(frame(spark, texts), length=200).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeated_passages)
+    assert got == dict(enumerate(brute_force_removal(texts, 200)))
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(frame(spark, [])).count() == 0
 
