@@ -10,7 +10,8 @@ by distance the one with the largest inner product.
 
 Every vector is indexed.  Equal vectors share a place: only the smallest ids
 among them can be an answer, so a frequent vector doesn't fill a list.  Long
-lists are read in blocks by different tasks.
+lists are read in blocks by different tasks, and so are the queries of a list
+that many look into.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.vectors import comparable
@@ -29,8 +30,10 @@ from tenderlake.session import WorkTables
 
 #: Vectors that the centroids are learned from, at most about.
 SAMPLE = 50_000
-#: Vectors of a list that one task compares with the list's queries.
+#: Vectors of a list, and queries that look into it, that one task compares with each other, about.
 BLOCK = 5_000
+#: Queries whose scores are held at once.
+SLICE = 500
 
 
 def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
@@ -108,7 +111,8 @@ def _best_of_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> Iterat
         return
     ids, vectors = block["id"].to_numpy(), np.stack(block["vector"].to_numpy()).astype(float)
     asked = np.stack(queries["vector"].to_numpy()).astype(float)
-    for query, vector, scores in zip(queries["id"], asked, asked @ vectors.T):
+    products = (row for start in range(0, len(asked), SLICE) for row in asked[start:start + SLICE] @ vectors.T)
+    for query, vector, scores in zip(queries["id"], asked, products):
         least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k + 1 else -np.inf
         near = np.flatnonzero(scores >= least - 1e-9 * max(1.0, abs(least)) if np.isfinite(least) else ids == ids)
         near = near[ids[near] != query]
@@ -174,14 +178,23 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20
             yield pd.DataFrame(out, columns=["id", "list", "block", "vector"])
 
     asked = comparable(queries.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")), "vector")
-    wanted = asked.mapInPandas(look, "id long, list int, block int, vector array<double>")
-    of_list = F.lit(blocks.tolist()) if len(blocks) else F.array()
-    held = postings.withColumn("block", F.pmod(F.xxhash64("id"), F.element_at(of_list, F.col("list") + 1)).cast("int"))
+    wanted = work.save(asked.mapInPandas(look, "id long, list int, block int, vector array<double>"), "wanted")
+    shares = np.zeros(len(graph.centroids), int)
+    for row in wanted.filter("block = 0").groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect():
+        shares[row["list"]] = -(-row["n"] // BLOCK)
+
+    def dealt(numbers: np.ndarray) -> Column:
+        return F.pmod(F.xxhash64("id"), F.element_at(F.lit(numbers.tolist()), F.col("list") + 1)).cast("int")
+
+    wanted = wanted.withColumn("share", dealt(shares))
+    of_list = F.element_at(F.lit(shares.tolist()), F.col("list") + 1).cast("int")
+    held = (postings.withColumn("block", dealt(blocks)).filter(of_list > 0)
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.greatest(of_list, F.lit(1)) - 1))))
 
     def compare(questions: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_best_of_block(questions, block, k), columns=["query_id", "id", "score"])
 
-    found = (wanted.groupBy("list", "block").cogroup(held.groupBy("list", "block"))
+    found = (wanted.groupBy("list", "block", "share").cogroup(held.groupBy("list", "block", "share"))
              .applyInPandas(compare, "query_id long, id long, score double").distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

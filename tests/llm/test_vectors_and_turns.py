@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import cloudpickle
 
 from tenderlake.llm import preferences, vector_duplicates, vector_search
 
@@ -62,6 +63,30 @@ def test_vector_search_finds_the_nearest(spark, monkeypatch):
     assert vector_search.nearest_by_inner_product(few.limit(0), few).count() == 0
 
 
+def test_no_task_compares_all_queries_of_a_list(spark, monkeypatch):
+    compare = vector_search._best_of_block
+
+    def compare_few(queries, block, k):
+        assert len(queries) <= 80
+        return compare(queries, block, k)
+
+    rows, n = vectors(3)
+    df = spark.createDataFrame(rows, SCHEMA)
+
+    def answers():
+        return {tuple(r) for r in vector_search.nearest_by_inner_product(df, df, k=5).collect()}
+
+    want = answers()
+    monkeypatch.setattr(vector_search, "BLOCK", 40)
+    monkeypatch.setattr(vector_search, "SLICE", 7)
+    monkeypatch.setattr(vector_search, "_best_of_block", compare_few)
+    cloudpickle.register_pickle_by_value(vector_search)  # so that tasks use what is set here
+    try:
+        assert answers() == want
+    finally:
+        cloudpickle.unregister_pickle_by_value(vector_search)
+
+
 def test_preferences_share_the_longest_common_beginning(spark):
     ask, answer, worse, thanks = ("user", "Why?"), ("assistant", "Because."), ("assistant", None), ("user", "Thanks")
     pairs = [(1, [ask, answer, thanks], [ask, worse]), (2, [ask, answer], [ask, answer]), (3, [ask], [ask, answer]),
