@@ -25,6 +25,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlake.session import WorkTables
+
 #: How the vocabulary's authors split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -97,16 +99,20 @@ def _pieces_of_long_texts(long: DataFrame, chunk_chars: int, overlap: int) -> Da
 
 def encode_texts(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
                  chunk_chars: int = 1 << 16, overlap: int = 1 << 10) -> DataFrame:
-    """(key, ids) of every row of ``docs``; ``key`` identifies a row.
+    """(key, ids) of every row of ``docs``, also of rows whose ``key`` is null or repeated.
 
     ``ids`` equals what encoding the whole text at once gives, without special tokens.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     short = _encode_column(texts.filter(F.length("text") <= chunk_chars), ranks)
-    long = _encode_column(_pieces_of_long_texts(texts.filter(F.length("text") > chunk_chars), chunk_chars, overlap), ranks)
-    joined = long.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts")).select(
-        "key", F.flatten("parts.ids").alias("ids"))
-    return short.unionByName(joined).withColumnRenamed("key", key)
+    # Written once, so that a row keeps its number however often it is read.
+    rows = WorkTables(docs.sparkSession, "long-texts").save(
+        texts.filter(F.length("text") > chunk_chars).withColumn("row", F.monotonically_increasing_id()), "rows")
+    pieces = _pieces_of_long_texts(rows.select(F.col("row").alias("key"), "text"), chunk_chars, overlap)
+    joined = _encode_column(pieces, ranks).groupBy(F.col("key").alias("row")).agg(
+        F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+    long = rows.select("row", "key").join(joined, "row").select("key", F.flatten("parts.ids").alias("ids"))
+    return short.unionByName(long).withColumnRenamed("key", key)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -45,6 +45,15 @@ def test_bpe_equals_encoding_whole_texts(spark, tokenizers_dir):
     assert byte_bpe.encode_texts(frame(spark, []), ranks).count() == 0
 
 
+def test_long_texts_with_equal_or_no_keys_keep_their_own_ids(spark, tokenizers_dir):
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken"))
+    rng = random.Random(8)
+    rows = [(key, prose(rng, 150), "k", None) for key in (1, 1, None, None, 2)]
+    encoded = byte_bpe.encode_texts(spark.createDataFrame(rows, SCHEMA), ranks, chunk_chars=200, overlap=40)
+    got = Counter((r["doc_id"], bytes(r["decoded"]).decode()) for r in byte_bpe.decode_ids(encoded, ranks).collect())
+    assert got == Counter(row[:2] for row in rows)
+
+
 def test_packing_places_every_token_once(spark, tokenizers_dir):
     rng = random.Random(2)
     texts = ODD_TEXTS + [prose(rng, n) for n in (5, 5, 5, 40, 41, 300)]
