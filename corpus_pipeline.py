@@ -37,16 +37,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Rows with one id and text are one document; other rows stand for
+    themselves, even if their id is null or repeated.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text")).dropDuplicates(["row"])
+    rows = WorkTables(spark, "distinct-documents").save(rows, "rows")
+    classes = near_duplicates.near_duplicate_classes(rows, key="row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = rows.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(smallest.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that other documents have too; a document left without text stays, empty."""
-    cleaned = repeated_passages.remove_repeated_passages(docs).select("doc_id", repeated_passages.as_text("kept").alias("text"))
-    others = docs.drop("text", "n_chars")
-    return (others.join(cleaned, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    # Ids may be null or repeated, so each row gets a number, written once to stay the same.
+    rows = WorkTables(spark, "numbered-documents").save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    cleaned = repeated_passages.remove_repeated_passages(rows, key="row").select(
+        "row", repeated_passages.as_text("kept").alias("text"))
+    return (rows.drop("text", "n_chars").join(cleaned, "row").withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -15,3 +18,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, sf001):
     assert left == sorted(left, reverse=True) and left[2] > 0.75 * left[0] and left[-1] > 0.7 * left[0]
     places = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert places.select("doc_id").distinct().count() == left[-1]
+
+
+def test_rows_with_repeated_or_no_ids_keep_their_text(spark, sf001):
+    rng = random.Random(9)
+    one, two, three, four = (" ".join(f"w{rng.randrange(5000)}" for _ in range(150)) for _ in range(4))  # made up
+    rows = [(1, one), (1, one), (2, two), (2, three), (None, four), (None, one), (3, four)]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in rows], "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, sf001)
+        assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter([(1, one), (2, two), (2, three), (3, four)])
