@@ -7,12 +7,13 @@ chosen by a checksum of the id, is kept for judging the predictions.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import (byte_bpe, language, near_duplicates, packing, quality, repeated_passages, vector_duplicates,
-                             vector_search, web_archive)
+from tenderlake.llm import (byte_bpe, filter_audit, language, merkle_manifest, near_duplicates, packing, quality,
+                             repeated_passages, token_files, vector_duplicates, vector_search, web_archive)
 from tenderlake.sources.tables import read_table
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -84,3 +85,33 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and class of every embedding among those with its label; one of each class is kept."""
     classes = vector_duplicates.vector_classes(read_table(spark, tables_dir, "embeddings"))
     return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes per language, at every step of all their orders."""
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.document_failures(read_table(spark, tables_dir, "documents"))
+    return filter_audit.audit_filters(failures.join(labels, "doc_id", "left"), list("ABCDE"), ["good", "toxic"])
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents' byte-level token ids to files by id; place, number and checksum of each document's, as read back."""
+    path = tokenizer or os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    written = token_files.write_token_files(read_table(spark, tables_dir, "documents"), packing.read_tokenizer(path), end_id)
+    return token_files.read_token_files(*written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def verified_documents(spark: SparkSession, tables_dir: str, height: int = 5) -> DataFrame:
+    """Every document's place in the manifest, and whether its text as found now still belongs to it.
+
+    A third of the texts, chosen by a checksum of the id, are found with their
+    capitals A to Z in lower case, so those that have any must fail.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    found = F.when(changed, lowered).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    return merkle_manifest.prove_documents(read_table(spark, tables_dir, "documents").select(
+        "lang", "doc_id", merkle_manifest.record_digest(*fields, "text").alias("leaf"),
+        merkle_manifest.record_digest(*fields, found).alias("claimed")), height=height)
