@@ -19,11 +19,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,62 +37,84 @@ BLOCK_IDS = 1 << 16
 #: How many ids a word holds, by its top four bits; the first kind stands for an escaped id.
 IDS_A_WORD = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([0, *(60 // IDS_A_WORD[1:])])
-#: Words that a task remembers before it starts anew.
-WORDS_KEPT = 200_000
+#: Words that a worker remembers before it lets go of those it has not met lately.
+WORDS_KEPT = 250_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space within white space, which can't be told from the rest of it.
 WIDE_SPACE = re.compile(f"[{_SPACE}] (?![^{_SPACE}])")
 RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Words of these characters are split and merged here; all others go through the whole tokenizer.
-PLAIN = re.compile(r"[ -~\xa1-\xac\xae-\u017f]+")
-#: How the tokenizer splits text before it merges bytes.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SIGNS = r"[!-&(-~\xc0-\xd6\xd8-\xf6\xf8-\u017f]+"
+#: Words of letters, digits and signs in which the tokenizer never merges across the places where it splits; so are lone line ends.
+PLAIN = re.compile(rf"{_SIGNS}(?:\n{_SIGNS})*")
 
 
-class _Visible(dict):
-    """The printable form in which the vocabulary writes a character's bytes."""
+class ByteLevelIds:
+    """Ids of texts as little-endian 32-bit numbers, from those of their words.
 
-    _spell = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def __missing__(self, point: int) -> str:
-        self[point] = self._spell.pre_tokenize_str(chr(point))[0][0]
-        return self[point]
-
-
-class ByteLevelIds(dict):
-    """Ids of words with the space before them, as little-endian 32-bit numbers, found when first asked for.
-
-    The tokenizer never merges across a space that stands alone, so a text's
-    ids are those of its words in a row.
+    The tokenizer splits text at single spaces, so a text's ids are those of
+    its words in a row.  Its vocabulary was learned from text split into runs
+    of letters, of digits and of signs, so nothing in it reaches from one run
+    into the next, but for the apostrophe of some endings.  New words without
+    one are therefore merged in one go, with a byte between them that nothing
+    merges with; all others go through the whole tokenizer.
     """
 
+    _spell = ByteLevel(add_prefix_space=False, use_regex=False)
+
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
-        self._visible = _Visible()
-
-    def __missing__(self, word: str) -> bytes:
-        if not PLAIN.fullmatch(word):
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        elif len(parts := PARTS.findall(word)) == 1:
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self._merge(word.translate(self._visible))])
-        else:
-            ids = b"".join([self[part] for part in parts])
-        self[word] = ids
-        return ids
+        self._space, self._border = self._visible(" "), self._visible("\x01")
+        self._plain = {*map(chr, range(128)), self._space, self._border}
+        self._border_id = self._tokenizer.token_to_id(self._border)
+        self._known: dict[str, bytes] = {}  # ids of a word and the space before it
+        self._older: dict[str, bytes] = {}
+
+    def _visible(self, char: str) -> str:
+        """The printable form in which the vocabulary writes a character's bytes."""
+        return self._spell.pre_tokenize_str(char)[0][0]
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        known = self._known
+        again = [word for word in words if word in self._older]
+        known.update(zip(again, map(self._older.__getitem__, again)))
+        plain = list(filter(PLAIN.fullmatch, words.difference(again)))
+        for word in words.difference(again, plain):
+            known[word] = self._encode(" " + word)
+        if plain:
+            text = self._space + (self._border + self._space).join(plain)
+            for char in set(text) - self._plain:
+                text = text.replace(char, self._visible(char))
+            ids = np.array([token.id for token in self._merge(text)], "<u4")
+            data, at = ids.tobytes(), 0
+            for word, end in zip(plain, [*(4 * np.flatnonzero(ids == self._border_id)).tolist(), len(data)]):
+                known[word], at = data[at:end], end + 4
+
+    def _of_words(self, words: list[str]) -> bytes:
+        new = set(words).difference(self._known)
+        if new:
+            if len(self._known) > WORDS_KEPT:
+                self._older, self._known, new = self._known, {}, set(words)
+            self._learn(new)
+        return b"".join(map(self._known.__getitem__, words))
 
     def of_text(self, text: str) -> bytes:
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        if WIDE_SPACE.search(text):
-            words = RUNS.findall(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
-        return b"".join(map(self.__getitem__, words))
+        if not WIDE_SPACE.search(text):
+            first, *words = text.split(" ")
+            return self._encode(first) + self._of_words(words)
+        return b"".join([self._of_words([run[1:]]) if run[0] == " " and not run.isspace() else self._encode(run)
+                         for run in RUNS.findall(text)])
+
+
+@lru_cache(maxsize=1)
+def _byte_level_ids(tokenizer_json: str) -> ByteLevelIds:
+    return ByteLevelIds(tokenizer_json)
 
 
 def _widths(ids: np.ndarray) -> np.ndarray:
@@ -216,7 +238,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int) -> tupl
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if writer is None:
-                    words, first, name = ByteLevelIds(tokenizer_json), doc_id, f"{uuid.uuid4().hex}.ids"
+                    words, first, name = _byte_level_ids(tokenizer_json), doc_id, f"{uuid.uuid4().hex}.ids"
                     shared, path = _open(folder)
                     writer = TokenFileWriter(shared.open_output_stream(f"{path}/{name}"))
                 writer.add(doc_id, np.frombuffer(words.of_text(text) + end, "<u4"))
