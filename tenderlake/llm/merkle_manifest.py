@@ -5,7 +5,7 @@ nodes become one, the digest of theirs, until one is left.  The parts' last
 nodes are the leaves of one more tree, whose last node stands for the whole
 data set.  A document's proof are the siblings it meets on its way up.
 
-A tree is cut into blocks of 8^5 leaves.  A first pass reduces each block to
+A tree is cut into blocks of 8^4 leaves.  A first pass reduces each block to
 its top node; the tops are the leaves of a next, much smaller layer, and so on
 until a tree has one node.  On the way back every block is cogrouped with the
 nodes outside it that its proofs need, and finishes its own levels: it joins
@@ -81,7 +81,7 @@ def _places(rows: DataFrame, group: str, order: list[str], work: WorkTables, nam
 
     The rows are sorted over all tasks, so a large group is spread, and numbered by their task's place and theirs in it.
     """
-    rows = work.save(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows = work.save(rows.repartitionByRange(group, order[0]).sortWithinPartitions(group, *order)
                      .withColumn("row", F.monotonically_increasing_id()), name)
     share, same = F.shiftright("row", 33), Window.partitionBy("group")
     shares = rows.groupBy(F.col(group).alias("group"), share.alias("share")).agg(
@@ -133,7 +133,7 @@ def _with_paths(layers: list[DataFrame], ends: DataFrame, height: int, work: Wor
     return ends
 
 
-def prove_documents(docs: DataFrame, part: str = "lang", key: str = "doc_id", height: int = 5) -> DataFrame:
+def prove_documents(docs: DataFrame, part: str = "lang", key: str = "doc_id", height: int = 4) -> DataFrame:
     """(key, leaf, subroot, root, proof_sha256, folded_root, verified) for every row of ``docs``.
 
     ``docs`` has ``part``, ``key``, ``leaf`` and ``claimed``: the digests (as

@@ -102,7 +102,7 @@ def token_file_documents(spark: SparkSession, tables_dir: str, tokenizer: str |
     return token_files.read_token_files(*written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def verified_documents(spark: SparkSession, tables_dir: str, height: int = 5) -> DataFrame:
+def verified_documents(spark: SparkSession, tables_dir: str, height: int = 4) -> DataFrame:
     """Every document's place in the manifest, and whether its text as found now still belongs to it.
 
     A third of the texts, chosen by a checksum of the id, are found with their
