@@ -158,9 +158,10 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", rows_per_language:
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``docs``, then ``lang_pred`` and its probability ``lang_score``.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0.  Columns of
+    ``docs`` with the names of the two new ones are replaced.
     """
-    texts = docs.withColumn("lang_text", F.when(F.col("text").rlike(HAS_LETTER), F.col("text")))
+    text = F.when(F.col("text").rlike(HAS_LETTER), F.col("text"))
 
     def predict(texts_of: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts_of:
@@ -168,5 +169,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                columns=["lang_pred", "lang_score"])
 
     predicted = F.pandas_udf(predict, "lang_pred string, lang_score double")
-    return (texts.withColumn("predicted", predicted("lang_text"))
-            .select(*docs.columns, "predicted.lang_pred", "predicted.lang_score"))
+    given = docs.drop("lang_pred", "lang_score")
+    return (given.select(F.struct("*").alias("given"), predicted(text).alias("predicted"))
+            .select("given.*", "predicted.lang_pred", "predicted.lang_score"))

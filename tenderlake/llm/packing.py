@@ -9,14 +9,13 @@ finds its place by a join on its length and its rank within that length.
 
 Texts are tokenized word by word: the tokenizer drops white space and never
 merges across it, so the ids of a text are those of its words in a row, and
-each worker remembers the ids of the words it has seen.
+each task remembers the ids of the words it has seen.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ from tenderlake.session import WorkTables
 UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Words of these characters have one composed form and are lowered letter by letter.
 PLAIN_WORD = regex.compile(r"[\n\x21-\x7e\xa1-\xac\xae-\xffŒœ]*")
-#: Words a worker remembers before it lets go of those it has not met lately.
+#: Words a task remembers before it lets go of those it has not met lately.
 WORDS_KEPT = 300_000
 
 
@@ -86,11 +85,6 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> _WordIds:
-    return _WordIds(tokenizer_json)
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_id: int,
                     with_ids: bool = True, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, piece, start, length, ids_crc32, ids): every document's ids, closed by ``end_id``.
@@ -103,7 +97,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_ids(tokenizer_json)
+        words = _WordIds(tokenizer_json)  # of this task alone, so that a worker used again doesn't keep them
         for batch in batches:
             out = []
             for row, value in zip(batch["key"], batch["text"]):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,3 +30,16 @@ def test_rows_with_repeated_or_no_ids_keep_their_text(spark, sf001):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, sf001)
         assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter([(1, one), (2, two), (2, three), (3, four)])
+
+
+def test_extra_columns_keep_their_values(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300)
+    names = ["row", "given", "predicted", "lang_pred", "lang_score", "lang_text", "key", "class_id", "cleaned", "removed"]
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(f"{name} "), "doc_id"))
+    docs = docs.cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf001)
+        assert left.columns == docs.columns
+        rows = left.select("doc_id", *names).collect()
+        assert rows and all(r[name] == f"{name} {r['doc_id']}" for r in rows for name in names)
