@@ -31,9 +31,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those whose language is anybody's guess."""
-    predicted = language.predict_languages(docs, language.fit_language_model(docs))
-    return predicted.filter((F.col("lang_pred") != language.UNDETERMINED)
-                            & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("given"))
+    predicted = language.predict_languages(whole, language.fit_language_model(docs))
+    kept = predicted.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
+    return kept.select("given.*")
+
+
+def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """(row, text, given): a number, the text and all columns of every document.
+
+    Ids may be null or repeated, so rows go by their numbers, written once to stay the same.
+    """
+    return WorkTables(spark, name).save(docs.select(
+        F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("given")), "rows")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,22 +52,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with one id and text are one document; other rows stand for
     themselves, even if their id is null or repeated.
     """
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text")).dropDuplicates(["row"])
-    rows = WorkTables(spark, "distinct-documents").save(rows, "rows")
+    rows = _numbered(spark, docs.dropDuplicates(["doc_id", "text"]), "distinct-documents")
     classes = near_duplicates.near_duplicate_classes(rows, key="row")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
-    kept = rows.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(smallest.alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    kept = (rows.select("row", "given.doc_id").join(classes, "row").groupBy("class_id").agg(smallest.alias("first"))
+            .select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("given.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that other documents have too; a document left without text stays, empty."""
-    # Ids may be null or repeated, so each row gets a number, written once to stay the same.
-    rows = WorkTables(spark, "numbered-documents").save(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    rows = _numbered(spark, docs, "numbered-documents")
     cleaned = repeated_passages.remove_repeated_passages(rows, key="row").select(
-        "row", repeated_passages.as_text("kept").alias("text"))
-    return (rows.drop("text", "n_chars").join(cleaned, "row").withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+        "row", repeated_passages.as_text("kept").alias("cleaned"))
+    new = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
+    return rows.drop("text").join(cleaned, "row").select(
+        *[new.get(name, F.col(f"given.`{name}`")).alias(name) for name in docs.columns])
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
