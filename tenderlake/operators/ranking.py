@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +29,12 @@ def evidence_terms() -> Column:
     return F.concat(_words(F.col("name"), "name"), _words(F.array_join("products.desc", " "), "product"), known)
 
 
-def rank_tenders_for_review(store: DataFrame, edits: DataFrame, penalty: float = 0.002) -> DataFrame:
+def rank_tenders_for_review(store: DataFrame, edits: DataFrame, penalty: float = 0.002, most_terms: int = 1 << 18) -> DataFrame:
     """(id, score) of every tender that nobody has reviewed and that is not oversized.
 
-    A logistic regression on the terms of the reviewed tenders gives the
-    chance of selection; its L1 ``penalty`` leaves only the terms that matter.
+    A logistic regression on the reviewed tenders' ``most_terms`` most frequent
+    terms gives the chance of selection; its L1 ``penalty`` leaves only the
+    few that matter, whose weights are joined to the waiting tenders' terms.
     Without both selected and passed-over tenders, all scores are equal.  The
     terms are written once, since learning reads them many times.
     """
@@ -48,6 +48,10 @@ def rank_tenders_for_review(store: DataFrame, edits: DataFrame, penalty: float =
     counts = {row["label"]: row["count"] for row in reviewed.groupBy("label").count().collect()}
     if len(counts) < 2:
         return waiting.select("id", F.lit(0.5).alias("score"))
-    hashing = HashingTF(numFeatures=1 << 18, binary=True, inputCol="terms", outputCol="features")
-    model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(hashing.transform(reviewed))
-    return model.transform(hashing.transform(waiting)).select("id", vector_to_array("probability")[1].alias("score"))
+    counting = CountVectorizer(vocabSize=most_terms, binary=True, inputCol="terms", outputCol="features").fit(reviewed)
+    model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=60).fit(counting.transform(reviewed))
+    weights = [(counting.vocabulary[n], float(model.coefficients[n])) for n in model.coefficients.toArray().nonzero()[0].tolist()]
+    weighted = store.sparkSession.createDataFrame(weights, "term string, weight double")
+    total = F.lit(float(model.intercept)) + F.sum(F.coalesce("weight", F.lit(0.0)))
+    return (waiting.select("id", F.explode_outer("terms").alias("term")).join(weighted, "term", "left")
+            .groupBy("id").agg((1 / (1 + F.exp(-total))).alias("score")))
