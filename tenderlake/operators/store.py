@@ -46,10 +46,13 @@ def current_tenders(store: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_groups(store: DataFrame) -> DataFrame:
-    """Ids stored more than once, with their record ids oldest first (null ids as one group)."""
-    return (store.groupBy("id")
-            .agg(F.sort_array(F.collect_list(age_key())).alias("ages"), F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
+    """Ids stored more than once, with their record ids oldest first (null ids as one group).
+
+    Records are counted first; only those of repeated ids are then listed.
+    """
+    repeated = store.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(F.col("id").alias("repeated_id"), "n")
+    return (store.select("id", *AGE).join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")))
+            .groupBy("id").agg(F.sort_array(F.collect_list(age_key())).alias("ages"), F.first("n").alias("n"))
             .select("id", F.transform("ages", lambda a: a["record_id"]).alias("record_ids"), "n"))
 
 
