@@ -2,14 +2,17 @@
 
 ``normalize_text`` lower-cases, transliterates to ASCII, collapses white
 space and trims.  The transliteration table is derived at import time from
-Unicode decompositions of the Latin blocks, plus a short list of expansions
-that decomposition does not give.  It runs as ``translate`` and ``replace``
-calls inside whole-stage codegen, never as a Python UDF.
+Unicode decompositions of the Latin blocks, from the names of the letters of
+some other scripts, and from a short list of expansions.  It runs as
+``translate`` and, for texts with characters that become several, as one
+look-up per character, never as a Python UDF.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -29,6 +32,14 @@ EXPANSIONS = {
     "™": "(tm)", "§": "SS", "¶": "P", "µ": "u",
 }
 
+# Cyrillic letters whose Unicode names don't begin with the sound they stand for.
+CYRILLIC_SOUNDS = {"EF": "f", "EL": "l", "EM": "m", "EN": "n", "ER": "r", "ES": "s", "GHE": "g", "IE": "e", "IO": "io",
+                   "YA": "ya", "YI": "yi", "YU": "yu"}
+
+# Blocks of alphabets and syllabaries: Greek, Cyrillic, Armenian, Hebrew, Georgian, Kana, Greek with accents.
+_NAMED_RANGES = ((0x0370, 0x0590), (0x05D0, 0x05EB), (0x10A0, 0x1100), (0x1C90, 0x1CC0), (0x3041, 0x30FB), (0x1F00, 0x2000))
+_LETTER_NAME = re.compile(r"(GREEK|CYRILLIC|ARMENIAN|HEBREW|GEORGIAN|HIRAGANA|KATAKANA) (CAPITAL |SMALL |)LETTER (?:.+ )?(\w+)")
+
 # Unicode blocks whose letters are transliterated by decomposition: Latin-1
 # Supplement, Latin Extended-A and B, IPA-free Latin Extended Additional.
 _DECOMPOSED_RANGES = ((0x00A0, 0x0250), (0x1E00, 0x1F00))
@@ -43,9 +54,25 @@ _SPACE_RANGES = ((0x00A0, 0x00A1), (0x1680, 0x1681), (0x2000, 0x200B), (0x2028,
 _WHITESPACE_RUN = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F ]+"
 
 
+def letter_sound(char: str) -> str:
+    """ASCII for a letter of another script: the consonants or the vowel that its Unicode name begins with.
+
+    Syllables are written out.  Signs without a sound give an empty text.
+    """
+    found = _LETTER_NAME.fullmatch(unicodedata.name(char, "").split(" WITH ")[0])
+    if not found or found[3] == "SIGN":
+        return ""
+    script, case, name = found.groups()
+    if script.endswith("KANA") or script.endswith("GANA"):
+        sound = name.lower()
+    else:
+        sound = script == "CYRILLIC" and CYRILLIC_SOUNDS.get(name) or re.match("[^AEIOU]+|.", name)[0].lower()
+    return sound.capitalize() if case == "CAPITAL " else sound
+
+
 @lru_cache(maxsize=1)
 def transliteration() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Return (from_chars, to_chars, expansions) for ``translate`` + ``replace``.
+    """Return (from_chars, to_chars, expansions): characters that become one, and those that become several.
 
     Characters of ``from_chars`` beyond the length of ``to_chars`` are deleted
     by ``translate``; these are the combining marks.
@@ -73,25 +100,41 @@ def transliteration() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return src + marks, dst, tuple(sorted(multi.items()))
 
 
-def to_ascii(col: Column, lowered: bool = False) -> Column:
+def _unless_ascii(text: Column, change: Callable[[Column], Column]) -> Column:
+    """``change`` applied to texts with other characters; the one-element array names the text, so it is computed once."""
+    return F.get(F.transform(F.array(text), lambda t: F.when(F.octet_length(t) == F.length(t), t).otherwise(change(t))), 0)
+
+
+@lru_cache(maxsize=1)
+def romanization() -> dict[str, str]:
+    """Letters of other scripts, and capitals that become several, with their ASCII text."""
+    letters = {ch: letter_sound(ch) for lo, hi in _NAMED_RANGES for ch in map(chr, range(lo, hi))}
+    return {ch: text for ch, text in letters.items() if text} | dict(transliteration()[2])
+
+
+def to_ascii(col: Column) -> Column:
     """Transliterate to ASCII; characters with no ASCII form are dropped.
 
-    One ``translate`` handles every one-to-one mapping; only characters that
-    expand to several letters need a ``replace`` each.  With ``lowered`` the
-    input is known to be lower-case, so upper-case expansions are skipped,
-    which keeps the generated code small.
+    One ``translate`` handles every Latin letter that becomes one character,
+    after which most texts are done.  The small letters and signs that become
+    several are replaced next; only texts with others still are taken apart to
+    look those up.
     """
     src, dst, multi = transliteration()
 
+    def look_up(text: Column) -> Column:
+        # Written as one literal, which Spark turns into a map once.
+        known = F.str_to_map(F.lit("\t".join(map("\n".join, romanization().items()))), F.lit("\t"), F.lit("\n"))
+        chars = F.transform(F.split(text, ""), lambda c: F.when(c <= "\x7f", c).otherwise(F.coalesce(known[c], F.lit(""))))
+        return F.array_join(chars, "")
+
     def expand(text: Column) -> Column:
         for ch, letters in multi:
-            if not lowered or ch == ch.lower():
+            if ch == ch.lower():
                 text = F.replace(text, F.lit(ch), F.lit(letters))
-        return F.regexp_replace(text, "[^\\x00-\\x7F]", "")
+        return _unless_ascii(text, look_up)
 
-    # Most texts are plain ASCII after ``translate``.  The one-element array names its result, so it is computed once.
-    translated = F.array(F.translate(col, src, dst))
-    return F.get(F.transform(translated, lambda t: F.when(F.octet_length(t) == F.length(t), t).otherwise(expand(t))), 0)
+    return _unless_ascii(F.translate(col, src, dst), expand)
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -106,7 +149,7 @@ def normalize_text(col: Column | str) -> Column:
     (the euro sign becomes ``EUR``).
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(collapse_spaces(to_ascii(F.lower(c), lowered=True)), F.lit(""))
+    return F.coalesce(collapse_spaces(to_ascii(F.lower(c))), F.lit(""))
 
 
 def fold_text(col: Column | str) -> Column:

@@ -31,6 +31,12 @@ def test_normalize_text_laws(spark):
         assert t.isascii() and t == t.strip() and "  " not in t
 
 
+def test_other_scripts_become_readable(spark):
+    values = ["Борис Щукин", "Ελλάδα – Αθήνα", "თბილისი", "Հայաստան", "カタカナ ひらがな", "שלום", "Łódź 🙂 ½ ﬁ", "объём"]
+    got = one_column(spark, values, text.normalize_text)
+    assert got == ["boris shchukin", "ellada - athena", "tbilisi", "hayastan", "katakana hiragana", "shlvm", "lodz", "obiom"]
+
+
 def test_second_lowering_only_where_asked(spark):
     df = spark.createDataFrame([("5 €", "5 €", "5 €", "5 €", "5 €")], "name string, organism string, region string, desc string, unit string")
     row = normalize_text_columns(df).first()
