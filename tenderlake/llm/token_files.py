@@ -38,7 +38,7 @@ BLOCK_IDS = 1 << 16
 IDS_A_WORD = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([0, *(60 // IDS_A_WORD[1:])])
 #: Words that a worker remembers before it lets go of those it has not met lately.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 500_000
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space within white space, which can't be told from the rest of it.
@@ -117,8 +117,13 @@ def _byte_level_ids(tokenizer_json: str) -> ByteLevelIds:
     return ByteLevelIds(tokenizer_json)
 
 
+_SMALL_WIDTHS = np.array([n.bit_length() for n in range(1 << 16)], np.uint8)
+
+
 def _widths(ids: np.ndarray) -> np.ndarray:
     """The number of bits of each id."""
+    if ids.max() < len(_SMALL_WIDTHS):
+        return _SMALL_WIDTHS[ids.astype(np.int64)]
     edges = np.left_shift(np.uint64(1), np.arange(64, dtype=np.uint64))
     return np.searchsorted(edges, ids, side="right").astype(np.uint8)
 
@@ -131,18 +136,17 @@ def pack_block(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for size in (2, 4, 8, 16, 32):
         half = widest[size // 2]
         widest[size] = np.maximum(half[:-(size // 2)], half[size // 2:])
-    kinds = np.zeros(n, np.int64)
-    for kind in range(len(BITS) - 1, 0, -1):  # words of more ids overrule those of fewer
-        size = int(IDS_A_WORD[kind])
+    fitting = np.zeros(n, np.uint8)  # kinds of words: where one fits, so do all with fewer ids
+    for size, bits in zip(IDS_A_WORD[1:].tolist(), BITS[1:].tolist()):
         half = 1 << (size.bit_length() - 1)
-        reach = np.maximum(widest[half][:n], widest[half][size - half:size - half + n])
-        kinds[reach <= BITS[kind]] = kind
-    steps, starts, at = IDS_A_WORD[kinds].tolist(), [], 0
+        fitting += np.maximum(widest[half][:n], widest[half][size - half:size - half + n]) <= bits
+    kinds = (len(BITS) - fitting) % len(BITS)
+    steps, starts, at = IDS_A_WORD.astype(np.uint8)[kinds].tobytes(), [], 0
     while at < n:
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, np.int64)
-    kinds = kinds[starts]
+    kinds = kinds[starts].astype(np.int64)
     words = kinds.astype(np.uint64) << np.uint64(60)
     for kind in np.unique(kinds[kinds > 0]):
         chosen, places = kinds == kind, np.arange(IDS_A_WORD[kind])
