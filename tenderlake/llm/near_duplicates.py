@@ -274,7 +274,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     more = work.save(_links_of_strays(placed, units, threshold), "more-links")
 
     classes = component_stars(links.unionByName(more)).withColumnRenamed("node", "key")
+    work.drop("shared", "met", "units", "links", "placed", "more-links")
     of_print = distinct.select("print", "key").join(classes, "key", "left").select(
         "print", F.coalesce("component", "key").alias("class_id"))
-    return (sketches.select("key", "size", "print").join(of_print, "print", "left")
-            .select(F.col("key").alias(key), F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("key")).alias("class_id")))
+    found = work.save(sketches.select("key", "size", "print").join(of_print, "print", "left").select(
+        F.col("key").alias(key), F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("key")).alias("class_id")), "classes")
+    work.drop("sketches", "distinct")
+    return found

@@ -353,6 +353,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, key: str = "doc
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
     spans = work.save(repeated_spans(texts, length, work).groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+    work.drop("anchors", "repeated", "kinds", "windows", "repeated-windows")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
