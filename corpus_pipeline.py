@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.llm import language, near_duplicates, packing, quality, repeated_passages
@@ -38,12 +38,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def _numbered(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """(row, text, given): a number, the text and all columns of every document.
+    """(row, text, given): a number, the text and all other columns of every document.
 
     Ids may be null or repeated, so rows go by their numbers, written once to stay the same.
     """
-    return WorkTables(spark, name).save(docs.select(
-        F.monotonically_increasing_id().alias("row"), "text", F.struct("*").alias("given")), "rows")
+    others = F.struct(*[F.col(f"`{column}`") for column in docs.columns if column != "text"])
+    return WorkTables(spark, name).save(docs.select(F.monotonically_increasing_id().alias("row"), "text", others.alias("given")), "rows")
+
+
+def _restored(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents' own columns again, some of them changed."""
+    values = {"text": F.col("text")} | changed
+    return rows.select(*[values.get(name, F.col(f"given.`{name}`")).alias(name) for name in columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +63,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = (rows.select("row", "given.doc_id").join(classes, "row").groupBy("class_id").agg(smallest.alias("first"))
             .select("first.row"))
-    return rows.join(kept, "row", "left_semi").select("given.*")
+    return _restored(rows.join(kept, "row", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that other documents have too; a document left without text stays, empty."""
     rows = _numbered(spark, docs, "numbered-documents")
     cleaned = repeated_passages.remove_repeated_passages(rows, key="row").select(
-        "row", repeated_passages.as_text("kept").alias("cleaned"))
-    new = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
-    return rows.drop("text").join(cleaned, "row").select(
-        *[new.get(name, F.col(f"given.`{name}`")).alias(name) for name in docs.columns])
+        "row", repeated_passages.as_text("kept").alias("text"))
+    return _restored(rows.drop("text").join(cleaned, "row"), docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
