@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenderlake.config import LINK_PREFIX
 from tenderlake.functions.dates import coerce_timestamp, run_day_of_path
 from tenderlake.functions.ids import build_link as link_of
-from tenderlake.operators import approx, clusters, ranking, reconcile, reports, similarity, spend
+from tenderlake.operators import approx, clusters, forecast, ranking, reconcile, reports, similarity, spend
 from tenderlake.operators import store as ops
 from tenderlake.operators.lines import add_review_defaults as defaults
 from tenderlake.operators.lines import first_non_null
@@ -229,6 +229,16 @@ def spend_in_pesos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.spend_in_pesos(read_table(spark, tables_dir, BUDGETS), read_table(spark, tables_dir, EXCHANGE_RATES))
 
 
+def estimate_missing_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely budgets in pesos of the tenders that announced none."""
+    return forecast.estimate_missing_budgets(_store(spark, tables_dir), read_table(spark, tables_dir, EXCHANGE_RATES))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected tenders per product on each day of the next four weeks."""
+    return forecast.forecast_product_demand(_store(spark, tables_dir))
+
+
 def rank_tenders_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tenders awaiting review, scored by how likely reviewers are to select them."""
     return ranking.rank_tenders_for_review(_store(spark, tables_dir), read_table(spark, tables_dir, REVIEW_EDITS))

@@ -24,6 +24,14 @@ def rates_on(days: DataFrame, rates: DataFrame) -> DataFrame:
             .select("unit", "day", F.last("pesos", True).over(so_far).alias("rate")))
 
 
+def with_pesos(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """``amounts`` (unit, day, amount, ...) with ``pesos``: null without a currency or a known rate."""
+    foreign = amounts.filter(F.col("unit") != PESOS).select("unit", "day")
+    rate = F.when(F.col("unit") == PESOS, F.lit(1.0)).otherwise(F.col("rate"))
+    return (amounts.join(rates_on(foreign, rates), ["unit", "day"], "left")
+            .withColumn("pesos", F.col("amount") * rate).drop("rate"))
+
+
 def spend_in_pesos(budgets: DataFrame, rates: DataFrame) -> DataFrame:
     """Per buyer and month: tenders announced, those without a known rate, and the others' budgets in pesos.
 
@@ -33,9 +41,6 @@ def spend_in_pesos(budgets: DataFrame, rates: DataFrame) -> DataFrame:
     first = (budgets.filter(F.col("id").isNotNull()).withColumn("run_day", run_day_of_path("source_file"))
              .groupBy("id").agg(F.min_by(row, F.struct("run_day", "source_file", "row_ord")).alias("first"))
              .select("first.*").withColumn("amount", parse_budget("budget").cast("double")))
-    foreign = first.filter(F.col("unit") != PESOS).select("unit", "day")
-    rate = F.when(F.col("unit") == PESOS, F.lit(1.0)).otherwise(F.col("rate"))
-    priced = first.join(rates_on(foreign, rates), ["unit", "day"], "left").withColumn("pesos", F.col("amount") * rate)
-    return priced.groupBy("buyer_code", F.trunc("day", "month").alias("month")).agg(
+    return with_pesos(first, rates).groupBy("buyer_code", F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("tenders"), F.count_if(F.col("pesos").isNull()).alias("unpriced"),
         F.sum("pesos").alias("total_pesos"), F.max("pesos").alias("largest_pesos"))
