@@ -17,7 +17,7 @@ from tenderlake.functions import numbers, text
 from tenderlake.operators import lines as ops
 from tenderlake.operators import profiles
 from tenderlake.plans.build import build_tenders as build_plan
-from tenderlake.session import new_work_dir, shared_dir
+from tenderlake.session import WorkTables, new_work_dir, shared_dir
 from tenderlake.sources.tables import BUDGETS, LINES, read_table
 
 WINDOW_START = "2026-03-01 00:00"
@@ -147,6 +147,14 @@ def export_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.export_profile(_lines(spark, tables_dir))
 
 
+def screen_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the list of exports to hold back, and return how readable each export's columns are."""
+    work = WorkTables(spark, "screened-exports")
+    screened = work.save(profiles.screen_exports(_lines(spark, tables_dir)), "columns")
+    work.save(screened.filter("broken").select("source_file").distinct(), "held_back")
+    return screened
+
+
 def repeated_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheet rows that occur more than once."""
     return profiles.repeated_line_rows(_lines(spark, tables_dir))
