@@ -45,6 +45,13 @@ def test_words_in_a_row_equal_the_whole_text(tokenizer, text):
     assert np.frombuffer(WORDS.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_that_also_spell_bytes(tokenizer):
+    """The vocabulary writes a space as the letter Ġ, a line end as Ċ and é as Ã©; texts may hold all of them."""
+    text = "rīgā bērni ā Ġa éÃ Ãé ĀĊ c\nĊd a\nb āā"
+    words = token_files.ByteLevelIds(tokenizer.to_str())
+    assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_file_of_documents_longer_and_shorter_than_a_block(monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 8)
     rng = np.random.default_rng(3)
