@@ -219,3 +219,17 @@ def test_run_metrics_match_independent_counts(spark, sf001):
     assert m["joined_rows"] == sum(r["n"] for r in rows)
     assert m["inserted"] == sum(1 for r in rows if r["id"] not in stored)
     assert m["removed"] == store.count() - store.select("id").distinct().count()
+
+
+def test_streamed_exports_are_keyed_once_a_batch(spark, monkeypatch):
+    """The ingest reads a batch several times, so its lines come with the feed and day of their paths."""
+    from tenderlake.streaming import ingest as streamed
+
+    given = []
+    monkeypatch.setattr(streamed, "ingest_runs", lambda lines, *args, **kwargs: given.extend(
+        lines.select("id", "feed", F.col("run_day").cast("string")).collect()))
+    path = "landing/feed=a/run_date=2026-03-02/x.zip"
+    batch = spark.createDataFrame([(path, 9, "1-LE26")], "source_file string, row_ord bigint, id string")
+    budgets = AppendTable((), f"{tempfile.mkdtemp()}/budgets", streamed.schemas.BUDGETS)
+    streamed.ingest_handler(budgets, None, None, streamed.TenderConfig())(batch, 0)
+    assert [tuple(row) for row in given] == [("1-LE26", "a", "2026-03-02")]
