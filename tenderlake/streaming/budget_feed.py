@@ -9,7 +9,7 @@ from tenderlake.functions.numbers import parse_budget
 from tenderlake.operators.lines import first_non_null
 from tenderlake.session import shared_dir
 from tenderlake.sources.append_table import AppendTable
-from tenderlake.streaming.exports import BUDGET_SCHEMA, in_export_order, landed_files, run_until_drained
+from tenderlake.streaming.exports import BUDGET_SCHEMA, in_export_order, landed_files, not_yet_seen, run_until_drained
 
 FIRST_BUDGET_SCHEMA = "id string, first_file string, row_ord bigint, amount bigint, currency string"
 
@@ -28,8 +28,8 @@ def first_budgets(budgets: DataFrame) -> DataFrame:
 
 def budget_handler(table: AppendTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read(batch.sparkSession, before=batch_id).select("id")
-        table.append(first_budgets(batch).join(seen, "id", "left_anti").checkpoint(), part=batch_id)
+        new = not_yet_seen(first_budgets(batch), table.read(batch.sparkSession, before=batch_id))
+        table.append(new.checkpoint(), part=batch_id)
     return handle
 
 
