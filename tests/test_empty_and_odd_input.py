@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tenderlake.config import BUDGET_HEADERS, DOWNLOAD_LABEL
@@ -61,3 +63,13 @@ def test_prefix_is_long_enough_where_the_product_is_rounded(spark):
     sizes = spark.createDataFrame([(100,), (180,), (7,)], "n int")
     got = {r["n"]: r["p"] for r in sizes.select("n", prefix_length(F.col("n"), 0.55).alias("p")).collect()}
     assert got == {100: 46, 180: 82, 7: 4}
+
+
+def test_repeated_lines_leave_once_and_whole_exports_stay_together(spark):
+    from tenderlake.operators.profiles import distinct_lines
+
+    lines = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("b", 1, None)], "source_file string, row_ord bigint, id string")
+    once = distinct_lines(lines)
+    assert sorted((r.source_file, r.row_ord) for r in once.collect()) == [("a", 1), ("a", 2), ("b", 1)]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(source_file" in plan and not re.search(r"hashpartitioning\(source_file#\d+, row_ord", plan)
