@@ -15,7 +15,7 @@ from tenderlake.functions.ids import has_category_code
 from tenderlake.functions.text import normalize_text
 from tenderlake.session import shared_dir
 from tenderlake.sources.append_table import AppendTable
-from tenderlake.streaming.exports import LINE_SCHEMA, in_export_order, landed_files, run_until_drained
+from tenderlake.streaming.exports import LINE_SCHEMA, in_export_order, landed_files, not_yet_seen, run_until_drained
 
 ALERT_SCHEMA = "id string, first_file string, organism string"
 
@@ -34,8 +34,7 @@ def first_sightings(lines: DataFrame, codes: tuple[str, ...] = CATEGORY_CODES) -
 def alert_handler(alerts: AppendTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = alerts.read(spark, before=batch_id).select("id")
-        new = first_sightings(batch).join(seen, "id", "left_anti")
+        new = not_yet_seen(first_sightings(batch), alerts.read(spark, before=batch_id))
         alerts.append(new.checkpoint(), part=batch_id)
     return handle
 

@@ -30,9 +30,10 @@ def moved_deadlines(lines: DataFrame, watched: DataFrame, alerts: DataFrame,
     """
     latest = in_export_order(alerts).groupBy("id").agg(
         F.max_by("new_close", F.struct("run_day", "source_file")).alias("alerted"))
-    known = watched.join(latest, "id", "left").select("id", F.coalesce("alerted", "closeDate").alias("known"))
+    # Both sides grow with the store and the alerts, so neither is broadcast.
+    known = watched.join(latest.hint("merge"), "id", "left").select("id", F.coalesce("alerted", "closeDate").alias("known"))
     closes = (lines.select("id", "source_file", "row_ord", coerce_timestamp("closeDate", formats).alias("new_close"))
-              .filter(F.col("new_close").isNotNull()).join(known, "id")
+              .filter(F.col("new_close").isNotNull()).join(known.hint("merge"), "id")
               .groupBy("id", "source_file").agg(F.min_by("new_close", "row_ord").alias("new_close"), F.first("known").alias("known")))
     before = F.lag("new_close").over(Window.partitionBy("id").orderBy("run_day", "source_file"))
     return (in_export_order(closes).withColumn("old_close", F.coalesce(before, "known"))
