@@ -20,6 +20,8 @@ from tenderlake.session import WorkTables
 from tenderlake.sources.tables import read_table
 
 LEAST_QUALITY, LEAST_LANGUAGE_SCORE = 0.3, 0.5
+#: Bytes of the shortest passage to cut; 50 words are seldom shorter.
+LEAST_PASSAGE = 256
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
@@ -69,8 +71,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that other documents have too; a document left without text stays, empty."""
     rows = _numbered(spark, docs, "numbered-documents")
-    cleaned = repeated_passages.remove_repeated_passages(rows, key="row").select(
-        "row", repeated_passages.as_text("kept").alias("text"))
+    cleaned = repeated_passages.remove_repeated_passages(rows, LEAST_PASSAGE, key="row").select(
+        "row", F.col("kept_text").alias("text"))
     return _restored(rows.drop("text").join(cleaned, "row"), docs.columns, n_chars=F.length("text").cast("long"))
 
 

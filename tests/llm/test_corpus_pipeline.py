@@ -32,6 +32,15 @@ def test_rows_with_repeated_or_no_ids_keep_their_text(spark, sf001):
         assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter([(1, one), (2, two), (2, three), (3, four)])
 
 
+def test_passages_of_fifty_words_are_cut_from_all_documents(spark, sf001):
+    rng = random.Random(10)
+    passage, *others = (" ".join(f"{rng.randrange(1000, 10000)}" for _ in range(n)) for n in (55, 150, 150, 150))  # made up
+    texts = [f"{others[0]}\n{passage}\n{others[1]}", f"{passage}\n{others[2]}"]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf001).collect()}
+    assert left == {0: f"{others[0]}\n{others[1]}", 1: others[2]}
+
+
 def test_extra_columns_keep_their_values(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300)
     names = ["row", "given", "predicted", "lang_pred", "lang_score", "lang_text", "key", "class_id", "cleaned", "removed"]

@@ -147,6 +147,17 @@ def test_no_task_merges_all_places_of_a_frequent_passage(spark, monkeypatch):
     assert got == dict(enumerate(brute_force_removal(texts, 200)))
 
 
+def test_repeated_passages_leave_bytes_and_text_in_one_python_pass(spark, capsys):
+    passage = "".join(random.Random(7).choices("abcdefgh ", k=200))  # made up
+    texts = [f"é{passage}1", f"©{passage}2", None]  # é and © end with the same byte, so a cut splits them
+    cleaned = repeated_passages.remove_repeated_passages(frame(spark, texts), length=100)
+    assert {r["doc_id"]: (bytes(r["kept"]), r["kept_text"]) for r in cleaned.collect()} == {
+        0: (b"\xc31", "1"), 1: (b"\xc22", "2"), 2: (b"", "")}
+    cleaned.select("doc_id", "kept_text").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "MapInPandas" not in plan
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_passages.remove_repeated_passages(frame(spark, [])).count() == 0
 
