@@ -75,6 +75,21 @@ def test_packing_places_every_token_once(spark, tokenizers_dir):
     assert packing.pack_documents(frame(spark, []), packing.read_tokenizer(path)).count() == 0
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_KEPT", 300)
+    rng = random.Random(9)
+    source = packing.read_tokenizer(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    whole = Tokenizer.from_str(source)
+    whole.encode_special_tokens = True
+    letters = [*map(chr, range(1, 0x180)), *"  \n'stdlmrve", "\u0301", "Σ", "İ", "ﬁ", "字", "🙂"]
+    common = [*"aeiounrst", "'s", "'ll", "é", "ñ", ",", ".", "7", "½", " ", " "]
+    words = packing._WordIds(source)
+    for _ in range(600):
+        text = "".join(rng.choices(rng.choice([letters, common]), k=rng.randrange(120)))
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert packing._WordIds(source)._tokenizer is words._tokenizer  # read once, not by every task
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(3)
     for _ in range(200):
