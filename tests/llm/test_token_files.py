@@ -52,6 +52,22 @@ def test_words_of_letters_that_also_spell_bytes(tokenizer):
     assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_many_texts_together(tokenizer):
+    """Some hold the characters that mark words and spaces while texts are split."""
+    texts = ["", " ", "\0", "a\0 \1b \2a  \2", "it's 's  'll\n\n x ", "\n b", "año ½ — “x”  ж語 ж語", "a\0 \1b \2a  \2", "it's"]
+    words = token_files.ByteLevelIds(tokenizer.to_str())
+    assert words.of_texts(texts).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert words.of_texts([]).to_pylist() == []
+
+
+def test_what_words_have_in_common_is_merged_once(tokenizer):
+    stems, ends = [f"stem{chr(97 + n)}" for n in range(20)], [f"{sign}{n}" for sign in ",.;" for n in range(10)]
+    words = token_files.ByteLevelIds(tokenizer.to_str())
+    for stem in stems:
+        words.of_text("".join(f" {stem}{end}" for end in ends))
+    assert len(words._known) <= len(stems) + len(ends) + 1
+
+
 def test_a_file_of_documents_longer_and_shorter_than_a_block(monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 8)
     rng = np.random.default_rng(3)
